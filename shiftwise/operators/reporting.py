@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions import hours_label
 
-EMPTY_INTS = F.array().cast("array<int>")
+
+def _empty_ints():
+    return F.array().cast("array<int>")
 
 
 def first_seen(values: str, order: str = "assignment_id"):
@@ -56,8 +58,8 @@ def worker_activity(roster: DataFrame) -> DataFrame:
 
 def _time_off(df: DataFrame) -> DataFrame:
     """Rest, vacation and sick columns from worked days, matched leave and month length."""
-    vac = F.sort_array(F.coalesce("vacation_days", EMPTY_INTS))
-    sick = F.sort_array(F.coalesce("sick_days", EMPTY_INTS))
+    vac = F.sort_array(F.coalesce("vacation_days", _empty_ints()))
+    sick = F.sort_array(F.coalesce("sick_days", _empty_ints()))
     df = df.withColumn("vacation_days", vac).withColumn("sick_days", sick)
     n_worked = F.size("worked_days")
     month_days = F.sequence(F.lit(1), F.col("days_in_month"))

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "shiftwise",
         builder = builder.master(master)
     conf = dict(SCALE_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if master and master.startswith("local"):
         # Local mode runs every task inside the driver JVM.
         conf["spark.driver.memory"] = os.environ.get("SHIFTWISE_DRIVER_MEMORY", "16g")
