@@ -14,7 +14,7 @@ from shiftwise.functions import (
     HOLIDAY_CODE, WEEKDAY_CODES, WEEKDAY_NAMES, day_tokens, month_dates, weekday_code,
 )
 from shiftwise.sources.settings import store_policies
-from shiftwise.sources.tables import holidays as distinct_holidays
+from shiftwise.sources.tables import PLANS_SQL_CTE, holidays as distinct_holidays
 
 
 def _month_key(date_col):
@@ -178,3 +178,67 @@ def month_grid(plans: DataFrame) -> DataFrame:
         "plan_id", "date", F.dayofmonth("date").cast("int").alias("day"), wd.cast("int").alias("weekday"),
         F.element_at(names, wd + 1).alias("weekday_name"),
         ((F.weekday("month_start") + F.dayofmonth("date") - 1) / 7).cast("int").alias("week_row"))
+
+
+# DuckDB statements of store policies and effective day codes (reference SQL).
+STORE_CODES_SQL_CTE = """
+policies AS (
+  SELECT plan_id, e.store AS store, e.holidays_available AS holidays_available, e.maintenance_days AS maintenance_days
+  FROM (SELECT plan_id, UNNEST(stores_data) AS e, UNNEST(range(coalesce(len(stores_data), 0))) AS pos FROM plans)
+  WHERE e.store IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY plan_id, e.store ORDER BY pos) = 1
+),
+plan_stores AS (
+  SELECT DISTINCT plan_id, store FROM shift_patterns WHERE plan_id IN (SELECT plan_id FROM plans)
+  UNION SELECT plan_id, store FROM policies
+),
+dates AS (
+  SELECT plan_id, country, CAST(UNNEST(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM plans
+),
+hol AS (SELECT DISTINCT country, holiday_date AS date FROM holiday_calendar),
+store_codes AS (
+  SELECT s.plan_id, s.store, d.date, CAST(day(d.date) AS INT) AS day,
+         CASE WHEN coalesce(p.holidays_available, true) AND h.date IS NOT NULL THEN 'FE'
+              WHEN list_contains(coalesce(p.maintenance_days, []::INT[]), day(d.date)) THEN NULL
+              ELSE ['LU','MA','MI','JU','VI','SA','DO'][isodow(d.date)] END AS day_code
+  FROM plan_stores s JOIN dates d USING (plan_id)
+  LEFT JOIN policies p USING (plan_id, store)
+  LEFT JOIN hol h ON h.country = d.country AND h.date = d.date
+)"""
+
+MONTH_HOLIDAYS_SQL = "WITH " + """
+plans AS (SELECT DISTINCT plan_id, country, make_date(year, month, 1) AS month_start FROM plan_settings)
+SELECT DISTINCT p.plan_id, h.holiday_date AS date, CAST(day(h.holiday_date) AS INT) AS day
+FROM plans p JOIN holiday_calendar h ON h.country = p.country
+ AND date_trunc('month', h.holiday_date) = p.month_start"""
+
+STORE_DAY_CODES_SQL = ("WITH " + PLANS_SQL_CTE + ","
+                       + STORE_CODES_SQL_CTE + """
+SELECT plan_id, store, date, day, day_code FROM store_codes WHERE day_code IS NOT NULL""")
+
+STORE_POLICY_SQL = ("WITH " + PLANS_SQL_CTE + ","
+                    + STORE_CODES_SQL_CTE + """
+SELECT t.plan_id, t.template_seq, t.store, p.store IS NOT NULL AS has_policy,
+       coalesce(p.holidays_available, true) AS holidays_available,
+       coalesce(p.maintenance_days, []::INT[]) AS maintenance_days
+FROM shift_patterns t LEFT JOIN policies p ON p.plan_id = t.plan_id AND p.store = t.store""")
+
+MONTH_GRID_SQL = "WITH " + PLANS_SQL_CTE + """
+SELECT plan_id, date, CAST(day(date) AS INT) AS day, CAST(isodow(date) - 1 AS INT) AS weekday,
+       ['Lunes','Martes','Miércoles','Jueves','Viernes','Sábado','Domingo'][isodow(date)] AS weekday_name,
+       CAST((isodow(month_start) - 1 + day(date) - 1) // 7 AS INT) AS week_row
+FROM (SELECT plan_id, month_start,
+             CAST(UNNEST(generate_series(month_start, last_day(month_start), INTERVAL 1 DAY)) AS DATE) AS date
+      FROM plans)"""
+
+WEEKDAY_DATES_SQL = "WITH " + PLANS_SQL_CTE + """,
+codes AS (
+  SELECT DISTINCT plan_id, trim(UNNEST(string_split(days, ','))) AS day_code FROM shift_patterns
+)
+SELECT c.plan_id, c.day_code,
+       coalesce((SELECT list(CAST(day(d) AS INT) ORDER BY d)
+                 FROM (SELECT UNNEST(generate_series(p.month_start, last_day(p.month_start), INTERVAL 1 DAY)) AS d)
+                 WHERE ['LU','MA','MI','JU','VI','SA','DO'][isodow(d)] = c.day_code), []::INT[]) AS days
+FROM codes c JOIN plans p USING (plan_id)
+WHERE c.day_code <> ''"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import leave_array, leave_is_malformed
+from shiftwise.sources.tables import PLANS_SQL_CTE
 
 LEAVE_COLUMNS = ("vacation_days", "sick_days", "requested_rest_days")
 COUNT_COLUMNS = {"vacation_days": "n_vacation", "sick_days": "n_sick", "requested_rest_days": "n_requested_rest"}
@@ -120,3 +121,64 @@ def leave_conflicts(staff_roster: DataFrame, plans: DataFrame) -> DataFrame:
         F.transform(rep, lambda d: F.struct(d.alias("day"), F.lit("repeated").alias("kind"))))
     return (leave.select("plan_id", "worker_seq", F.explode(kinds).alias("k"))
             .select("plan_id", "worker_seq", F.col("k.day").alias("day"), F.col("k.kind").alias("kind")))
+
+
+def _leave_sql(col: str) -> str:
+    """DuckDB expression parsing one leave text column (reference SQL)."""
+    t = f"trim({col})"
+    items = "list_transform(list_filter(list_transform(string_split({x}, ','), lambda v: trim(v)), lambda v: v <> ''), " \
+            "lambda v: CAST(v AS INT))"
+    num = r"[+-]?[0-9]{1,9}"
+    bracketed = rf"\[\s*({num}\s*(,\s*{num}\s*)*(,\s*)?)?\]"
+    bare = rf"{num}\s*(,\s*{num}\s*)*(,\s*)?"
+    return (f"CASE WHEN {t} IS NULL OR {t} = '' THEN []::INT[] "
+            f"WHEN regexp_full_match({t}, '{bracketed}') THEN {items.format(x=f'substr({t}, 2, length({t}) - 2)')} "
+            f"WHEN regexp_full_match({t}, '{bare}') THEN {items.format(x=t)} ELSE NULL END")
+
+
+# DuckDB statement of parsed leave and worker capacity (reference SQL).
+CAPACITY_SQL_CTE = f"""
+leave AS (
+  SELECT plan_id, worker_seq, worker, home_store,
+         {_leave_sql('vacation_days')} AS vacation_days,
+         {_leave_sql('sick_days')} AS sick_days,
+         {_leave_sql('requested_rest_days')} AS requested_rest_days
+  FROM staff_roster
+),
+month_hours AS (
+  SELECT plan_id, days_in_month, weekly_hours,
+         CAST(round_even(weekly_hours * round(days_in_month / 7, 2), 0) AS BIGINT) AS monthly_hours
+  FROM plans
+),
+capacity AS (
+  SELECT l.*, CAST(len(vacation_days) AS INT) AS n_vacation, CAST(len(sick_days) AS INT) AS n_sick,
+         CAST(len(requested_rest_days) AS INT) AS n_requested_rest,
+         CAST(floor(greatest(0.0, CAST(m.monthly_hours AS DOUBLE) - 7.66::DOUBLE * len(sick_days) - 7.66::DOUBLE * len(vacation_days))) AS BIGINT)
+           AS available_hours
+  FROM leave l LEFT JOIN month_hours m USING (plan_id)
+)"""
+
+NORMALIZE_LEAVE_SQL = "WITH " + PLANS_SQL_CTE + "," + CAPACITY_SQL_CTE + """
+SELECT plan_id, worker_seq, worker, vacation_days, n_vacation, sick_days, n_sick, requested_rest_days,
+       n_requested_rest FROM capacity"""
+
+MONTHLY_HOURS_SQL = "WITH " + PLANS_SQL_CTE + "," + CAPACITY_SQL_CTE + """
+SELECT plan_id, days_in_month, weekly_hours, monthly_hours FROM month_hours"""
+
+WORKER_CAPACITY_SQL = "WITH " + PLANS_SQL_CTE + "," + CAPACITY_SQL_CTE + """
+SELECT plan_id, worker_seq, worker, home_store, requested_rest_days, n_requested_rest, sick_days, n_sick,
+       vacation_days, n_vacation, available_hours,
+       CAST(CASE WHEN available_hours > 200 THEN 10 ELSE 0 END AS INT) AS overtime_hours
+FROM capacity"""
+
+OVERTIME_ALLOWANCE_SQL = "WITH " + PLANS_SQL_CTE + "," + CAPACITY_SQL_CTE + """
+SELECT plan_id, worker_seq, available_hours,
+       CAST(CASE WHEN available_hours > 200 THEN 10 ELSE 0 END AS INT) AS overtime_hours
+FROM capacity"""
+
+UNAVAILABLE_DAYS_SQL = "WITH " + PLANS_SQL_CTE + "," + CAPACITY_SQL_CTE + """
+SELECT DISTINCT plan_id, worker_seq, day FROM (
+  SELECT plan_id, worker_seq,
+         UNNEST(list_concat(coalesce(sick_days, []::INT[]), coalesce(vacation_days, []::INT[]),
+                            coalesce(requested_rest_days, []::INT[]))) AS day
+  FROM capacity)"""

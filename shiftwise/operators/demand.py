@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import day_tokens
-from shiftwise.operators.calendars import store_day_codes
+from shiftwise.operators.calendars import STORE_CODES_SQL_CTE, store_day_codes
+from shiftwise.sources.tables import PLANS_SQL_CTE
 
 SLOT_KEY = ["plan_id", "template_seq", "code_seq", "day"]
 
@@ -72,3 +73,40 @@ def plan_required_hours(slots: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("shift_hours") * F.col("headcount")).alias("required_hours"),
                  F.sum("headcount").cast("long").alias("n_seats"),
                  F.count("*").alias("n_slots")))
+
+
+# DuckDB statements of template tokens and dated slots (reference SQL).
+TOKENS_SQL_CTE = """
+tokens AS (
+  SELECT plan_id, template_seq, store, store_open, store_close, shift_start, shift_end, headcount,
+         UNNEST(toks) AS day_code, CAST(UNNEST(range(len(toks))) AS INT) AS code_seq
+  FROM (SELECT *, list_filter(list_transform(string_split(days, ','), lambda x: trim(x)), lambda x: x <> '') AS toks
+        FROM shift_patterns)
+)"""
+SLOTS_SQL_CTE = TOKENS_SQL_CTE + """,
+slots AS (
+  SELECT t.plan_id, t.template_seq, t.code_seq, c.day, t.store, t.day_code, c.date, t.store_open, t.store_close,
+         t.store_close - t.store_open AS open_hours, t.shift_start, t.shift_end,
+         t.shift_end - t.shift_start AS shift_hours, t.headcount
+  FROM tokens t JOIN store_codes c
+    ON c.plan_id = t.plan_id AND c.store = t.store AND c.day_code = t.day_code
+)"""
+
+EXPLODE_DAY_CODES_SQL = "WITH " + TOKENS_SQL_CTE + """
+SELECT plan_id, template_seq, code_seq, day_code, store FROM tokens"""
+
+EXPAND_SLOTS_SQL = "WITH " + PLANS_SQL_CTE + "," + STORE_CODES_SQL_CTE + "," + SLOTS_SQL_CTE + """
+SELECT * FROM slots"""
+
+REQUIRED_HOURS_SQL = "WITH " + PLANS_SQL_CTE + "," + STORE_CODES_SQL_CTE + "," + SLOTS_SQL_CTE + """
+SELECT plan_id, store, CAST(sum(shift_hours * headcount) AS DOUBLE) AS required_hours
+FROM slots GROUP BY GROUPING SETS ((plan_id, store), (plan_id))"""
+
+SHIFT_METRICS_SQL = """
+SELECT plan_id, template_seq, store, days,
+       CAST(len(list_filter(list_transform(string_split(days, ','), lambda x: trim(x)), lambda x: x <> '')) AS INT) AS n_days,
+       store_close - store_open AS open_hours, shift_end - shift_start AS shift_hours, headcount,
+       (shift_end - shift_start)
+         * len(list_filter(list_transform(string_split(days, ','), lambda x: trim(x)), lambda x: x <> '')) * headcount
+         AS weekly_person_hours
+FROM shift_patterns"""

@@ -225,3 +225,119 @@ def roster_first_shift_label(roster: DataFrame) -> DataFrame:
                      F.col("assignment_id"))
     return (roster.groupBy("plan_id", "worker", "day").agg(first.alias("f"))
             .select("plan_id", "worker", "day", "f.store", "f.shift_label"))
+
+
+
+# DuckDB statements of the roster reports (reference SQL). ``matched`` is the
+# lowest-worker_seq capacity row of each roster name; ``activity`` groups the
+# published roster per worker.
+REPORTS_SQL_CTE = """
+matched AS (
+  SELECT * FROM capacity QUALIFY row_number() OVER (PARTITION BY plan_id, worker ORDER BY worker_seq) = 1
+),
+per_worker AS (
+  SELECT plan_id, worker, sum(shift_hours) AS worked_hours,
+         list(store ORDER BY assignment_id) AS store_seq,
+         list_sort(list_distinct(list(day))) AS worked_days
+  FROM roster GROUP BY plan_id, worker
+),
+activity AS (
+  SELECT plan_id, worker, worked_hours, worked_days,
+         list_filter(store_seq, lambda s, i: list_position(store_seq, s) = i) AS stores
+  FROM per_worker
+),
+time_off AS (
+  SELECT a.plan_id, a.worker, a.worked_days,
+         list_sort(coalesce(m.vacation_days, []::INT[])) AS vacation_days,
+         list_sort(coalesce(m.sick_days, []::INT[])) AS sick_days, p.days_in_month, m.available_hours
+  FROM activity a LEFT JOIN matched m USING (plan_id, worker) LEFT JOIN plans p USING (plan_id)
+),
+staff AS (
+  SELECT r.plan_id, r.store, r.worker, min(r.assignment_id) AS first_id,
+         coalesce(any_value(m.available_hours), 0) AS hours, sum(r.shift_hours) AS worked,
+         list(DISTINCT r.day) AS days
+  FROM roster r LEFT JOIN matched m USING (plan_id, worker) GROUP BY r.plan_id, r.store, r.worker
+),
+store_staff AS (
+  SELECT plan_id, store, list(worker ORDER BY first_id) AS workers,
+         list(worker || ': ' || printf('%.2f', CAST(hours AS DOUBLE)) || ' horas' ORDER BY first_id) AS worker_labels,
+         CAST(sum(hours) AS BIGINT) AS available_hours, sum(worked) AS worked_hours,
+         CAST(count(*) AS INT) AS n_workers, CAST(len(list_distinct(flatten(list(days)))) AS INT) AS n_worked
+  FROM staff GROUP BY plan_id, store
+)"""
+
+
+def _report_sql(select: str, slots: bool = False) -> str:
+    from shiftwise.operators.calendars import STORE_CODES_SQL_CTE
+    from shiftwise.operators.capacity import CAPACITY_SQL_CTE
+    from shiftwise.operators.demand import SLOTS_SQL_CTE
+    from shiftwise.sources.tables import PLANS_SQL_CTE
+    parts = [PLANS_SQL_CTE, CAPACITY_SQL_CTE, REPORTS_SQL_CTE]
+    if slots:
+        parts += [STORE_CODES_SQL_CTE, SLOTS_SQL_CTE]
+    return "WITH " + ",".join(parts) + "\n" + select
+
+
+WORKER_REPORT_SQL = _report_sql("""
+SELECT a.plan_id, a.worker, a.worked_hours, t.available_hours,
+       CASE WHEN t.available_hours <> 0 THEN a.worked_hours / t.available_hours * 100 END AS productivity_pct,
+       CAST(len(a.stores) AS INT) AS n_stores, a.stores, a.worked_days, CAST(len(a.worked_days) AS INT) AS n_worked,
+       CAST(t.days_in_month - len(a.worked_days) - len(t.vacation_days) - len(t.sick_days) AS INT) AS n_rest,
+       CASE WHEN t.days_in_month IS NOT NULL THEN
+         list_filter(range(1, t.days_in_month + 1),
+                     lambda d: NOT list_contains(list_concat(a.worked_days, t.vacation_days, t.sick_days), d))
+       END AS rest_days,
+       CAST(len(t.vacation_days) AS INT) AS n_vacation, t.vacation_days,
+       CAST(len(t.sick_days) AS INT) AS n_sick, t.sick_days
+FROM activity a JOIN time_off t USING (plan_id, worker)""")
+
+WORKER_PRODUCTIVITY_SQL = _report_sql("""
+SELECT a.plan_id, a.worker, a.worked_hours, m.available_hours,
+       CASE WHEN m.available_hours <> 0 THEN a.worked_hours / m.available_hours * 100 END AS productivity_pct
+FROM activity a LEFT JOIN matched m USING (plan_id, worker)""")
+
+WORKER_ACTIVITY_SQL = _report_sql("""
+SELECT plan_id, worker, CAST(len(stores) AS INT) AS n_stores, stores, worked_days,
+       CAST(len(worked_days) AS INT) AS n_worked
+FROM activity""")
+
+WORKER_TIME_OFF_SQL = _report_sql("""
+SELECT plan_id, worker,
+       CAST(days_in_month - len(worked_days) - len(vacation_days) - len(sick_days) AS INT) AS n_rest,
+       CASE WHEN days_in_month IS NOT NULL THEN
+         list_filter(range(1, days_in_month + 1),
+                     lambda d: NOT list_contains(list_concat(worked_days, vacation_days, sick_days), d))
+       END AS rest_days,
+       CAST(len(vacation_days) AS INT) AS n_vacation, vacation_days, CAST(len(sick_days) AS INT) AS n_sick, sick_days
+FROM time_off""")
+
+STORE_WORKER_HOURS_SQL = _report_sql("""
+SELECT plan_id, store, worker, sum(shift_hours) AS hours, count(*) AS n_shifts FROM roster
+GROUP BY plan_id, store, worker""")
+
+STORE_STAFF_CAPACITY_SQL = _report_sql("""
+SELECT plan_id, store, workers, worker_labels, available_hours FROM store_staff""")
+
+STORE_REPORT_SQL = _report_sql("""
+SELECT plan_id, store, worked_hours, n_workers, workers, worker_labels, available_hours, n_worked FROM store_staff""")
+
+CAPACITY_BALANCE_SQL = _report_sql("""
+, per_store AS (
+  SELECT s.plan_id, s.store, CAST(sum(s.shift_hours * s.headcount) AS DOUBLE) AS required_hours,
+         CAST(coalesce(any_value(st.available_hours), 0) AS DOUBLE) AS staff_hours
+  FROM slots s LEFT JOIN store_staff st USING (plan_id, store) GROUP BY s.plan_id, s.store
+)
+SELECT plan_id, store, required_hours, staff_hours, staff_hours - required_hours AS balance FROM per_store
+UNION ALL
+SELECT plan_id, NULL, sum(required_hours), sum(staff_hours), abs(sum(staff_hours) - sum(required_hours))
+FROM per_store GROUP BY plan_id""", slots=True)
+
+STAFFING_BY_HOUR_SQL = _report_sql("""
+, shares AS (
+  SELECT plan_id, store, day, h AS hour,
+         least(shift_end, h + 1) - greatest(shift_start, h) AS share
+  FROM roster, range(0, 24) t(h)
+  WHERE shift_end > shift_start
+)
+SELECT plan_id, store, day, CAST(hour AS INT) AS hour, sum(share) AS staffed FROM shares WHERE share > 0
+GROUP BY plan_id, store, day, hour""")

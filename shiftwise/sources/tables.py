@@ -136,3 +136,17 @@ def holidays(holiday_calendar: DataFrame) -> DataFrame:
     """
     return (holiday_calendar.select("country", F.col("holiday_date").alias("date"))
             .dropDuplicates(["country", "date"]))
+
+
+# DuckDB statement of the cleaned plans, used by the reference SQL of the queries.
+PLANS_SQL_CTE = """
+plans AS (
+  SELECT DISTINCT ON (plan_id) plan_id, year, month, country, weekly_hours, stores_data,
+         make_date(year, month, 1) AS month_start,
+         CAST(day(last_day(make_date(year, month, 1))) AS INT) AS days_in_month
+  FROM plan_settings
+  ORDER BY plan_id
+),
+roster AS (
+  SELECT DISTINCT ON (assignment_id) * FROM roster_assignments ORDER BY assignment_id
+)"""
