@@ -22,11 +22,11 @@ def _norm(v):
         return round(v, 6) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
@@ -52,7 +52,8 @@ def assert_same(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql, df.columns)
     if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
+        want_set, got_set = set(want), set(got)
+        extra = [r for r in got if r not in want_set][:5]
+        missing = [r for r in want if r not in got_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"unexpected {extra}; missing {missing}")
