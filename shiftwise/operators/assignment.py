@@ -31,7 +31,7 @@ from shiftwise.operators.matching import daily_seat_matching, feasibility_preche
 from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats
 
 SHARD_SEATS = 4000
-SEARCH_STEPS = 3_000_000
+SEARCH_STEPS = 5_000_000
 
 ASSIGN_SCHEMA = T.StructType([
     T.StructField("plan_id", T.LongType()),
@@ -57,7 +57,11 @@ def _search_shard(key: tuple, seats: pd.DataFrame, workers: pd.DataFrame) -> pd.
         home = r.home_store if isinstance(r.home_store, str) else None
         worker_objs.append(Worker(seq=int(r.worker_seq), home=home,
                                   capacity=int(r.available_hours) * SCALE, away=away))
-    done = fill_seats(seat_objs, worker_objs, steps=SEARCH_STEPS)
+    try:
+        done = fill_seats(seat_objs, worker_objs, steps=SEARCH_STEPS)
+    except (ValueError, KeyError, IndexError, ArithmeticError):
+        # A shard with unusable input ends undecided instead of failing the task for every plan.
+        done = False
     status = "FEASIBLE" if done else "UNKNOWN"
     rows = [(plan_id, shard, status, None, None, None, None)]
     if done:

@@ -94,6 +94,8 @@ def _fill_day(day: int, seats: list[Seat], workers: list[Worker], chances: dict,
 
 def _repair(seat: Seat, workers: list[Worker], budget: Budget) -> bool:
     """Try short chains of moves that free a worker for ``seat``."""
+    if not budget.spend(len(workers)):
+        return False
     blocked = [w for w in workers if _eligible(w, seat)]
     for w in blocked:
         if w.left >= seat.length:
@@ -107,6 +109,8 @@ def _repair(seat: Seat, workers: list[Worker], budget: Budget) -> bool:
                 return False
             if other.length < need:
                 continue
+            if not budget.spend(len(workers)):
+                return False
             for x in workers:
                 if x is w or not _eligible(x, other) or x.left < other.length:
                     continue
@@ -119,9 +123,9 @@ def _repair(seat: Seat, workers: list[Worker], budget: Budget) -> bool:
         other = w.busy.get(seat.day)
         if other is None or w.home is not None or w.left + other.length < seat.length:
             continue
+        if not budget.spend(len(workers)):
+            return False
         for x in workers:
-            if not budget.spend():
-                return False
             if x is w or not _eligible(x, other) or x.left < other.length:
                 continue
             _release(w, other)
@@ -150,7 +154,7 @@ def _attempt(seats: list[Seat], workers: list[Worker], day_order: list[int], bud
         if w.home is not None:
             managers_by_store.setdefault(w.home, []).append(w)
     for d in day_order:
-        if not budget.spend(len(by_day[d])):
+        if not budget.spend(len(by_day[d]) + len(workers)):
             return False
         _fill_day(d, by_day[d], workers, chances, managers_by_store)
         for w in workers:
