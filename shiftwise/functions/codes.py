@@ -1,4 +1,8 @@
-"""Day codes and day names used by shift templates and calendars."""
+"""Day codes and day names used by shift templates and calendars.
+
+Helpers take column names (or SQL expressions) and return one Spark SQL
+expression each, so building a plan costs one call into the JVM per helper.
+"""
 
 from __future__ import annotations
 
@@ -20,29 +24,43 @@ DAY_NAMES = {
 }
 
 
-def strip_blanks(col: Column) -> Column:
-    """Remove leading and trailing white space (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+def sql_array(values: list[str]) -> str:
+    return "array(" + ", ".join(f"'{v}'" for v in values) + ")"
+
 
+def strip_blanks_sql(expr: str) -> str:
+    """Remove leading and trailing white space (tabs included, unlike ``trim``)."""
+    return f"regexp_replace({expr}, r'^\\s+|\\s+$', '')"
 
-def day_tokens(days: Column) -> Column:
-    """Split a template's day list on commas, trim blanks and drop empty pieces.
 
-    ``"LU,MA"``, ``"LU, MA"`` and ``"LU, MA "`` all give ``["LU", "MA"]``.
-    """
-    pieces = F.transform(F.split(days, ","), strip_blanks)
-    return F.filter(pieces, lambda t: t != F.lit(""))
+def day_tokens_sql(expr: str) -> str:
+    """Split a day list on commas, trim blanks and drop empty pieces."""
+    return f"filter(transform(split({expr}, ','), x -> {strip_blanks_sql('x')}), x -> x != '')"
 
 
-def weekday_code(date: Column) -> Column:
+def weekday_code_sql(expr: str) -> str:
     """Weekday code of a date (``weekday`` is 0 for Monday)."""
-    codes = F.array(*[F.lit(c) for c in WEEKDAY_CODES])
-    return F.element_at(codes, F.weekday(date) + 1)
+    return f"element_at({sql_array(WEEKDAY_CODES)}, weekday({expr}) + 1)"
 
 
-def day_name(code: Column) -> Column:
+def day_name_sql(expr: str) -> str:
     """Name of a day code, or null for an unknown code."""
-    pairs = []
-    for key, value in DAY_NAMES.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.try_element_at(F.create_map(*pairs), code)
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DAY_NAMES.items())
+    return f"CASE {expr} {cases} END"
+
+
+def strip_blanks(col: str) -> Column:
+    return F.expr(strip_blanks_sql(col))
+
+
+def day_tokens(col: str) -> Column:
+    """``"LU,MA"``, ``"LU, MA"`` and ``"LU, MA "`` all give ``["LU", "MA"]``."""
+    return F.expr(day_tokens_sql(col))
+
+
+def weekday_code(col: str) -> Column:
+    return F.expr(weekday_code_sql(col))
+
+
+def day_name(col: str) -> Column:
+    return F.expr(day_name_sql(col))

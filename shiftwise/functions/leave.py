@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftwise.functions.codes import strip_blanks
+from shiftwise.functions.codes import strip_blanks_sql
 
 _INT = r"[+-]?[0-9]{1,9}"
 # A bracketed list: items separated by commas, blanks allowed, one trailing comma allowed.
@@ -14,32 +14,33 @@ BRACKETED = rf"^\[\s*(?:{_INT}\s*(?:,\s*{_INT}\s*)*(?:,\s*)?)?\]$"
 BARE = rf"^{_INT}\s*(?:,\s*{_INT}\s*)*(?:,\s*)?$"
 
 
-def _items(text: Column) -> Column:
-    pieces = F.transform(F.split(text, ","), strip_blanks)
-    kept = F.filter(pieces, lambda p: p != F.lit(""))
-    return F.transform(kept, lambda p: p.cast("int"))
+def _items_sql(expr: str) -> str:
+    return (f"transform(filter(transform(split({expr}, ','), p -> {strip_blanks_sql('p')}), p -> p != ''), "
+            f"p -> cast(p AS int))")
 
 
-def leave_array(text: Column, bare: bool = True) -> Column:
-    """Day array of a leave text, in listed order with repeats kept.
+def leave_array_sql(col: str, bare: bool = True) -> str:
+    t = strip_blanks_sql(col)
+    inner = f"regexp_replace(regexp_replace({t}, r'^\\[', ''), r'\\]$', '')"
+    bare_branch = _items_sql(t) if bare else "cast(array() AS array<int>)"
+    return (f"CASE WHEN {t} IS NULL OR {t} = '' THEN cast(array() AS array<int>) "
+            f"WHEN {t} rlike r'{BRACKETED}' THEN {_items_sql(inner)} "
+            f"WHEN {t} rlike r'{BARE}' THEN {bare_branch} "
+            f"ELSE cast(NULL AS array<int>) END")
+
+
+def leave_array(col: str, bare: bool = True) -> Column:
+    """Day array of a leave text column, in listed order with repeats kept.
 
     Null, empty or blank text and ``[]`` give an empty array. A bracketed list
     gives its integers. With ``bare`` an unbracketed list such as ``4,5`` is read
     too; without it, such text gives an empty array. Anything else is malformed
     and gives null.
     """
-    t = strip_blanks(text)
-    empty = F.array().cast("array<int>")
-    inner = F.regexp_replace(F.regexp_replace(t, r"^\[", ""), r"\]$", "")
-    expr = F.when(t.isNull() | (t == ""), empty).when(t.rlike(BRACKETED), _items(inner))
-    if bare:
-        expr = expr.when(t.rlike(BARE), _items(t))
-    else:
-        expr = expr.when(t.rlike(BARE), empty)
-    return expr.otherwise(F.lit(None).cast("array<int>"))
-
-
-def leave_is_malformed(text: Column) -> Column:
+    return F.expr(leave_array_sql(col, bare))
+
+
+def leave_is_malformed(col: str) -> Column:
     """True when the leave text is not empty, a bracketed list or a bare list."""
-    t = strip_blanks(text)
-    return ~(t.isNull() | (t == "") | t.rlike(BRACKETED) | t.rlike(BARE))
+    t = strip_blanks_sql(col)
+    return F.expr(f"NOT ({t} IS NULL OR {t} = '' OR {t} rlike r'{BRACKETED}' OR {t} rlike r'{BARE}')")

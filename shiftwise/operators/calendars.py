@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import (
-    HOLIDAY_CODE, WEEKDAY_CODES, WEEKDAY_NAMES, day_tokens, month_dates, weekday_code,
+    HOLIDAY_CODE, WEEKDAY_CODES, WEEKDAY_NAMES, day_tokens, month_dates, month_dates_sql, sql_array,
+    weekday_code, weekday_code_sql,
 )
 from shiftwise.sources.settings import store_policies
 from shiftwise.sources.tables import PLANS_SQL_CTE, holidays as distinct_holidays
@@ -40,9 +41,9 @@ def plan_dates(plans: DataFrame, holiday_calendar: DataFrame | None = None) -> D
 
     With a holiday calendar, ``is_holiday`` flags the plan country's holidays.
     """
-    dates = plans.select("plan_id", "country", F.explode(month_dates(F.col("month_start"))).alias("date"))
+    dates = plans.select("plan_id", "country", F.explode(month_dates("month_start")).alias("date"))
     dates = dates.select("plan_id", "country", "date", F.dayofmonth("date").alias("day"),
-                         weekday_code(F.col("date")).alias("weekday_code"))
+                         weekday_code("date").alias("weekday_code"))
     if holiday_calendar is None:
         return dates
     hol = distinct_holidays(holiday_calendar).withColumn("is_holiday", F.lit(True))
@@ -95,7 +96,7 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
     """
     stores = plan_stores(plans, shift_patterns)
     dated = stores.select("plan_id", "store", "country", "holidays_available", "maintenance_days",
-                          F.explode(month_dates(F.col("month_start"))).alias("date"))
+                          F.explode(month_dates("month_start")).alias("date"))
     hol = distinct_holidays(holiday_calendar).withColumn("is_holiday", F.lit(True))
     dated = (dated.join(F.broadcast(hol), ["country", "date"], "left")
              .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False)))
@@ -103,7 +104,7 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
              .withColumn("is_maintenance", F.array_contains("maintenance_days", F.col("day"))))
     code = (F.when(F.col("holidays_available") & F.col("is_holiday"), F.lit(HOLIDAY_CODE))
             .when(F.col("is_maintenance"), F.lit(None).cast("string"))
-            .otherwise(weekday_code(F.col("date"))))
+            .otherwise(weekday_code("date")))
     out = dated.select("plan_id", "store", "date", F.col("day").cast("int").alias("day"),
                        code.alias("day_code"), "is_holiday", "is_maintenance")
     if keep_markers:
@@ -112,7 +113,7 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
 
 
 def _template_tokens(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:
-    return (shift_patterns.select("plan_id", "template_seq", day_tokens(F.col("days")).alias("tokens"))
+    return (shift_patterns.select("plan_id", "template_seq", day_tokens("days").alias("tokens"))
             .join(plans.select("plan_id", "month_start"), "plan_id"))
 
 
@@ -122,30 +123,32 @@ def count_weekdays(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:
     A repeated code counts once. Any code other than the seven weekdays (``FE``,
     ``MN`` or unknown) makes the count null.
     """
-    weekdays = F.array(*[F.lit(c) for c in WEEKDAY_CODES])
     t = _template_tokens(plans, shift_patterns)
-    all_weekdays = F.forall("tokens", lambda x: F.array_contains(weekdays, x))
-    n = F.size(F.filter(month_dates(F.col("month_start")),
-                        lambda d: F.array_contains(F.col("tokens"), weekday_code(d))))
-    return t.select("plan_id", "template_seq", F.when(all_weekdays, n).cast("int").alias("n_dates"))
+    n = F.expr(f"CASE WHEN forall(tokens, x -> array_contains({sql_array(WEEKDAY_CODES)}, x)) "
+               f"THEN size(filter({month_dates_sql('month_start')}, "
+               f"d -> array_contains(tokens, {weekday_code_sql('d')}))) END")
+    return t.select("plan_id", "template_seq", n.cast("int").alias("n_dates"))
 
 
 def _plan_codes(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:
     """Distinct (plan, token) pairs used by each plan's templates."""
-    codes = (shift_patterns.select("plan_id", F.explode(day_tokens(F.col("days"))).alias("day_code"))
+    codes = (shift_patterns.select("plan_id", F.explode(day_tokens("days")).alias("day_code"))
              .distinct())
     return codes.join(plans.select("plan_id", "month_start"), "plan_id")
 
 
+# Days of the month whose weekday code is the row's day_code, ascending.
+_ON_WEEKDAY_SQL = (f"transform(filter({month_dates_sql('month_start')}, d -> {weekday_code_sql('d')} = day_code), "
+                   f"d -> dayofmonth(d))")
+
+
 def weekday_dates(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:
     """Per plan and code used by its templates, the ascending days on that weekday.
 
     ``FE``, ``MN`` and unknown codes give an empty list.
     """
     codes = _plan_codes(plans, shift_patterns)
-    on_weekday = F.filter(month_dates(F.col("month_start")), lambda d: weekday_code(d) == F.col("day_code"))
-    return codes.select("plan_id", "day_code",
-                        F.transform(on_weekday, lambda d: F.dayofmonth(d)).alias("days"))
+    return codes.select("plan_id", "day_code", F.expr(_ON_WEEKDAY_SQL).alias("days"))
 
 
 def working_dates(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
@@ -158,11 +161,8 @@ def working_dates(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar:
            .agg(F.sort_array(F.collect_set("day")).alias("holiday_days")))
     codes = (_plan_codes(plans, shift_patterns).join(hol, "plan_id", "left")
              .withColumn("holiday_days", F.coalesce("holiday_days", F.array().cast("array<int>"))))
-    on_weekday = F.transform(
-        F.filter(month_dates(F.col("month_start")), lambda d: weekday_code(d) == F.col("day_code")),
-        lambda d: F.dayofmonth(d))
-    days = (F.when(F.col("day_code") == HOLIDAY_CODE, F.col("holiday_days"))
-            .otherwise(F.array_except(on_weekday, F.col("holiday_days"))))
+    days = F.expr(f"CASE WHEN day_code = '{HOLIDAY_CODE}' THEN holiday_days "
+                  f"ELSE array_except({_ON_WEEKDAY_SQL}, holiday_days) END")
     return codes.select("plan_id", "day_code", days.alias("days"))
 
 
@@ -172,7 +172,7 @@ def month_grid(plans: DataFrame) -> DataFrame:
     ``week_row`` is ``(weekday of the 1st + day - 1) div 7``, so the first row is 0.
     """
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    dates = plans.select("plan_id", "month_start", F.explode(month_dates(F.col("month_start"))).alias("date"))
+    dates = plans.select("plan_id", "month_start", F.explode(month_dates("month_start")).alias("date"))
     wd = F.weekday("date")
     return dates.select(
         "plan_id", "date", F.dayofmonth("date").cast("int").alias("day"), wd.cast("int").alias("weekday"),

@@ -25,7 +25,7 @@ def normalize_leave(staff_roster: DataFrame, bare: bool = True) -> DataFrame:
     """
     out = staff_roster
     for col in LEAVE_COLUMNS:
-        out = out.withColumn(col, leave_array(F.col(col), bare=bare))
+        out = out.withColumn(col, leave_array(col, bare=bare))
         out = out.withColumn(COUNT_COLUMNS[col], F.size(col).cast("int"))
     return out
 
@@ -33,7 +33,7 @@ def normalize_leave(staff_roster: DataFrame, bare: bool = True) -> DataFrame:
 def malformed_leave(staff_roster: DataFrame) -> DataFrame:
     """Roster rows whose leave text cannot be read, with the columns at fault."""
     faults = F.filter(
-        F.array(*[F.when(leave_is_malformed(F.col(c)), F.lit(c)) for c in LEAVE_COLUMNS]),
+        F.array(*[F.when(leave_is_malformed(c), F.lit(c)) for c in LEAVE_COLUMNS]),
         lambda x: x.isNotNull())
     return (staff_roster.withColumn("bad_columns", faults)
             .where(F.size("bad_columns") > 0))
@@ -70,7 +70,8 @@ def worker_capacity(staff_roster: DataFrame, plans: DataFrame,
     month = monthly_hours(plans).select("plan_id", "monthly_hours")
     left = (F.col("monthly_hours").cast("double") - F.lit(hours_per_day) * F.col("n_sick")
             - F.lit(hours_per_day) * F.col("n_vacation"))
-    avail = F.floor(F.greatest(F.lit(0.0), left)).cast("long")
+    # greatest() skips nulls, so a missing plan, weekly hours or readable leave must stay null explicitly.
+    avail = F.when(left.isNotNull(), F.floor(F.greatest(F.lit(0.0), left))).cast("long")
     cap = (leave.join(month, "plan_id", "left")
            .withColumn("available_hours", avail))
     cap = overtime_allowance(cap)
@@ -153,7 +154,9 @@ month_hours AS (
 capacity AS (
   SELECT l.*, CAST(len(vacation_days) AS INT) AS n_vacation, CAST(len(sick_days) AS INT) AS n_sick,
          CAST(len(requested_rest_days) AS INT) AS n_requested_rest,
-         CAST(floor(greatest(0.0, CAST(m.monthly_hours AS DOUBLE) - 7.66::DOUBLE * len(sick_days) - 7.66::DOUBLE * len(vacation_days))) AS BIGINT)
+         CASE WHEN m.monthly_hours IS NOT NULL AND sick_days IS NOT NULL AND vacation_days IS NOT NULL THEN
+           CAST(floor(greatest(0.0, CAST(m.monthly_hours AS DOUBLE) - 7.66::DOUBLE * len(sick_days)
+                                    - 7.66::DOUBLE * len(vacation_days))) AS BIGINT) END
            AS available_hours
   FROM leave l LEFT JOIN month_hours m USING (plan_id)
 )"""

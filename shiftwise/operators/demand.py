@@ -18,7 +18,7 @@ def shift_metrics(shift_patterns: DataFrame) -> DataFrame:
     ``n_days`` counts the day tokens (``FE``, ``MN`` and unknown codes count one
     each). An overnight shift gets negative hours.
     """
-    n_days = F.size(day_tokens(F.col("days")))
+    n_days = F.size(day_tokens("days"))
     return (shift_patterns
             .withColumn("n_days", n_days.cast("int"))
             .withColumn("open_hours", F.col("store_close") - F.col("store_open"))
@@ -32,7 +32,7 @@ def explode_day_codes(shift_patterns: DataFrame) -> DataFrame:
     Template columns are carried along. Repeated tokens give separate rows.
     """
     cols = [c for c in shift_patterns.columns if c != "days"]
-    return (shift_patterns.select(*cols, F.posexplode(day_tokens(F.col("days"))).alias("code_seq", "day_code"))
+    return (shift_patterns.select(*cols, F.posexplode(day_tokens("days")).alias("code_seq", "day_code"))
             .withColumn("code_seq", F.col("code_seq").cast("int")))
 
 

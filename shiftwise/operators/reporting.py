@@ -221,7 +221,7 @@ def worker_work_streaks(roster: DataFrame) -> DataFrame:
 
 def roster_first_shift_label(roster: DataFrame) -> DataFrame:
     """Per (plan, worker, day): store and shift label of the first row by ``assignment_id``."""
-    first = F.min_by(F.struct("store", hours_label(F.col("shift_start"), F.col("shift_end")).alias("shift_label")),
+    first = F.min_by(F.struct("store", hours_label("shift_start", "shift_end").alias("shift_label")),
                      F.col("assignment_id"))
     return (roster.groupBy("plan_id", "worker", "day").agg(first.alias("f"))
             .select("plan_id", "worker", "day", "f.store", "f.shift_label"))

@@ -118,9 +118,9 @@ def distinct_plans(plan_settings: DataFrame) -> DataFrame:
     ``month_start`` (null for a month outside 1 to 12) and ``days_in_month``.
     """
     plans = plan_settings.dropDuplicates(["plan_id"])
-    start = month_start(F.col("year"), F.col("month"))
+    start = month_start("year", "month")
     return (plans.withColumn("month_start", start)
-            .withColumn("days_in_month", days_in_month(F.col("month_start"))))
+            .withColumn("days_in_month", days_in_month("month_start")))
 
 
 def published_roster(roster_assignments: DataFrame) -> DataFrame:

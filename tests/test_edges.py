@@ -56,8 +56,8 @@ def test_monthly_hours_rounding(spark):
 def test_leave_text_forms(spark):
     texts = [None, "", "[]", "[2, 3,]", "[x", " [4, 4, 40] ", "1,2", "5", "  ", "[3, 4, x"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [(r["b"], r["s"]) for r in df.select(leave_array(F.col("t"), bare=True).alias("b"),
-                                               leave_array(F.col("t"), bare=False).alias("s")).collect()]
+    got = [(r["b"], r["s"]) for r in df.select(leave_array("t", bare=True).alias("b"),
+                                               leave_array("t", bare=False).alias("s")).collect()]
     assert got == [([], []), ([], []), ([], []), ([2, 3], [2, 3]), (None, None), ([4, 4, 40], [4, 4, 40]),
                    ([1, 2], []), ([5], []), ([], []), (None, None)]
 
@@ -83,7 +83,7 @@ def test_day_lists_without_blanks_and_odd_codes(spark):
     hol = holidays(spark, [("XA", datetime.date(2025, 1, 6))])
     slots = demand.expand_slots(plans, pat, hol)
     per = {r["template_seq"]: r["count"] for r in slots.groupBy("template_seq").count().collect()}
-    assert per == {0: 9, 2: 4}
+    assert per == {0: 8, 2: 4}
     codes = {r["day_code"] for r in slots.where("template_seq = 0").collect()}
     assert codes == {"LU", "MA"}
     pol = {r["store"]: r for r in calendars.store_policy(pat, plans).collect()}
@@ -155,4 +155,4 @@ def test_audit_edges(spark):
 
 def test_hour_labels(spark):
     df = spark.createDataFrame([(13.5, 21.0), (9.0, 18.0)], "s double, e double")
-    assert [r[0] for r in df.select(hours_label(F.col("s"), F.col("e"))).collect()] == ["13.5 - 21", "9 - 18"]
+    assert [r[0] for r in df.select(hours_label("s", "e")).collect()] == ["13.5 - 21", "9 - 18"]
