@@ -22,12 +22,13 @@ or on the partitioning.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftwise.operators.capacity import unavailable_day_list
 from shiftwise.operators.matching import daily_seat_matching, feasibility_precheck, roster_availability
+from shiftwise.operators.ranking import row_numbers
 from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats
 
 SHARD_SEATS = 4000
@@ -108,9 +109,10 @@ def _shard_inputs(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> t
         "plan_id", "worker_seq", "home_store", "unavailable", "n_shards",
         F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
     # Deal workers round-robin within each home store (floaters: null store) by capacity.
-    w = Window.partitionBy("plan_id", "home_store").orderBy(F.desc("available_hours"), "worker_seq")
-    workers = (workers.withColumn("shard", F.pmod(F.row_number().over(w) - 1, F.col("n_shards")).cast("int"))
-               .drop("n_shards"))
+    workers = row_numbers(workers, ["plan_id", "home_store"], ["available_hours", "worker_seq"], "pos",
+                          descending=("available_hours",))
+    workers = (workers.withColumn("shard", F.pmod(F.col("pos") - 1, F.col("n_shards")).cast("int"))
+               .drop("n_shards", "pos"))
     return seats, workers
 
 
@@ -166,8 +168,8 @@ def assignment_details(pairs: DataFrame, slots: DataFrame, capacity: DataFrame)
     rows = (pairs.select("plan_id", "template_seq", "code_seq", "day", "worker_seq")
             .join(slot_cols, ["plan_id", "template_seq", "code_seq", "day"])
             .join(names, ["plan_id", "worker_seq"]))
-    w = Window.partitionBy("plan_id").orderBy("template_seq", "code_seq", "day", "worker_seq")
-    return rows.withColumn("assignment_seq", (F.row_number().over(w) - 1).cast("long")).select(
+    rows = row_numbers(rows, ["plan_id"], ["template_seq", "code_seq", "day", "worker_seq"], "pos")
+    return rows.withColumn("assignment_seq", (F.col("pos") - 1).cast("long")).select(
         "plan_id", "assignment_seq", "template_seq", "code_seq", "worker_seq", "worker", "store", "day_code",
         "store_open", "store_close", "open_hours", "shift_start", "shift_end", "shift_hours",
         F.col("day").cast("int").alias("day"))
@@ -190,8 +192,7 @@ def lowest_seq_pairs(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
                 .join(groups, "plan_id"))
     pool = managers.unionByName(floaters.select(*managers.columns))
     pool = pool.where(~F.coalesce(F.array_contains("unavailable", F.col("day")), F.lit(False)))
-    w = Window.partitionBy("plan_id", "store", "day").orderBy("worker_seq")
-    ranked = pool.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.col("k"))
+    ranked = row_numbers(pool, ["plan_id", "store", "day"], ["worker_seq"], "pos").where(F.col("pos") <= F.col("k"))
     return (slots.where(F.col("headcount") > 0)
             .select("plan_id", "template_seq", "code_seq", "day", "store", "headcount")
             .join(ranked.select("plan_id", "store", "day", "worker_seq", "pos"), ["plan_id", "store", "day"])

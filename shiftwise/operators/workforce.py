@@ -25,10 +25,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftwise.operators.ranking import row_numbers
+
 _INF = np.int32(2 ** 30)
 
 
@@ -45,9 +47,9 @@ def workforce_candidates(slots: DataFrame, capacity: DataFrame) -> DataFrame:
             .withColumn("is_manager", F.col("home_store").isNotNull()))
     mgr = (cand.groupBy("plan_id")
            .agg(F.sum(F.when(F.col("is_manager"), F.col("available_hours")).otherwise(0)).alias("manager_hours")))
-    w = Window.partitionBy("plan_id", "is_manager").orderBy(F.desc("available_hours"), "worker_seq")
-    rank = F.when(~F.col("is_manager"), F.row_number().over(w))
-    return (cand.withColumn("floater_rank", rank.cast("int"))
+    ranked = row_numbers(cand, ["plan_id", "is_manager"], ["available_hours", "worker_seq"], "pos",
+                         descending=("available_hours",))
+    return (ranked.withColumn("floater_rank", F.when(~F.col("is_manager"), F.col("pos")).cast("int"))
             .join(mgr, "plan_id")
             .join(need, "plan_id", "left")
             .withColumn("required_hours", F.coalesce("required_hours", F.lit(0.0)).cast("double"))
@@ -133,11 +135,13 @@ def minimum_workforce(candidates: DataFrame) -> DataFrame:
                       F.coalesce("n", F.lit(0)).alias("n"), "gap"))
     counts = groups.groupBy("plan_id").applyInPandas(_plan_counts, _COUNTS_SCHEMA)
     covers = counts.groupBy("plan_id").agg(F.first("covers_demand").alias("covers_demand"))
-    take = counts.where(F.col("take") > 0).select("plan_id", "available_hours", "take")
-    w = Window.partitionBy("plan_id", "available_hours").orderBy("worker_seq")
+    # Floaters of one capacity value hold consecutive ranks in roster order, so
+    # taking the first ``take`` of a value means ranks below first_rank + take.
+    first_rank = floaters.groupBy("plan_id", "available_hours").agg(F.min("floater_rank").alias("first_rank"))
+    take = (counts.where(F.col("take") > 0).select("plan_id", "available_hours", "take")
+            .join(first_rank, ["plan_id", "available_hours"]))
     picked = (floaters.join(take, ["plan_id", "available_hours"])
-              .withColumn("pos", F.row_number().over(w))
-              .where(F.col("pos") <= F.col("take")))
+              .where(F.col("floater_rank") < F.col("first_rank") + F.col("take")))
     managers = candidates.where(F.col("is_manager"))
     cols = ["plan_id", "worker_seq", "worker", "is_manager", "available_hours", "floater_rank"]
     chosen = managers.select(*cols).unionByName(picked.select(*cols))
