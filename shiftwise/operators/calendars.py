@@ -15,7 +15,7 @@ from shiftwise.functions import (
     weekday_code, weekday_code_sql,
 )
 from shiftwise.sources.settings import store_policies
-from shiftwise.sources.tables import PLANS_SQL_CTE, holidays as distinct_holidays
+from shiftwise.sources.tables import PLANS_SQL_CTE, broadcast_if_small, holidays
 
 
 def _month_key(date_col):
@@ -26,13 +26,13 @@ def month_holidays(plans: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
     """Public holidays in each plan's month for the plan's country.
 
     One row per plan and distinct holiday date. The holiday table is bounded (a
-    few countries over a fixed span of years) and is broadcast, so this join
-    adds no shuffle of the plans.
+    few countries over a fixed span of years) and is broadcast when within the
+    size bound, so this join then adds no shuffle of the plans.
     """
-    hol = (distinct_holidays(holiday_calendar)
-           .withColumn("month_start", _month_key(F.col("date"))))
+    hol = broadcast_if_small(holidays(holiday_calendar).withColumn("month_start", _month_key(F.col("date"))),
+                             source=holiday_calendar)
     return (plans.select("plan_id", "country", "month_start")
-            .join(F.broadcast(hol), ["country", "month_start"])
+            .join(hol, ["country", "month_start"])
             .select("plan_id", "date", F.dayofmonth("date").alias("day")))
 
 
@@ -46,8 +46,8 @@ def plan_dates(plans: DataFrame, holiday_calendar: DataFrame | None = None) -> D
                          weekday_code("date").alias("weekday_code"))
     if holiday_calendar is None:
         return dates
-    hol = distinct_holidays(holiday_calendar).withColumn("is_holiday", F.lit(True))
-    return (dates.join(F.broadcast(hol), ["country", "date"], "left")
+    hol = broadcast_if_small(holidays(holiday_calendar).withColumn("is_holiday", F.lit(True)), source=holiday_calendar)
+    return (dates.join(hol, ["country", "date"], "left")
             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False))))
 
 
@@ -97,8 +97,8 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
     stores = plan_stores(plans, shift_patterns)
     dated = stores.select("plan_id", "store", "country", "holidays_available", "maintenance_days",
                           F.explode(month_dates("month_start")).alias("date"))
-    hol = distinct_holidays(holiday_calendar).withColumn("is_holiday", F.lit(True))
-    dated = (dated.join(F.broadcast(hol), ["country", "date"], "left")
+    hol = broadcast_if_small(holidays(holiday_calendar).withColumn("is_holiday", F.lit(True)), source=holiday_calendar)
+    dated = (dated.join(hol, ["country", "date"], "left")
              .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False)))
              .withColumn("day", F.dayofmonth("date"))
              .withColumn("is_maintenance", F.array_contains("maintenance_days", F.col("day"))))

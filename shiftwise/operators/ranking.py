@@ -6,7 +6,8 @@ are instead range-partitioned on the full (group, order) key, so a hot group is
 cut into many sorted partitions that are numbered in parallel:
 
 1. each partition is sorted and its rows get ``monotonically_increasing_id``,
-   which counts up by one inside a partition;
+   which counts up by one inside a partition. These rows are checkpointed to the
+   shared checkpoint folder, so the ids are fixed once and survive lost executors;
 2. a small table of (partition, group) pieces gives each piece its row count and
    first id; a running sum over the earlier partitions of the same group gives
    the piece's offset. The table has at most ``groups + partitions`` rows;
@@ -14,9 +15,8 @@ cut into many sorted partitions that are numbered in parallel:
    is keyed by partition too, so a hot group spreads over as many tasks as it
    has partitions.
 
-The sort key is made total by appending every other column, so a recomputed
-partition (after a lost executor) numbers its rows exactly as before; rows that
-are equal on every column are interchangeable.
+The sort key is made total by appending every other column, so the numbering
+is the same on every run; rows that are equal on every column are interchangeable.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.session import shared_dir
+
 
 def row_numbers(df: DataFrame, group_cols: list[str], order: list[str], name: str,
                 descending: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
@@ -41,9 +43,13 @@ def row_numbers(df: DataFrame, group_cols: list[str], order: list[str], name: st
     rest = [f.name for f in df.schema.fields
             if f.name not in set(group_cols) | set(order) and f.name != name and "map<" not in f.dataType.simpleString()]
     key = [*group_cols, *[F.desc(c) if c in descending else F.col(c) for c in order], *rest]
+    shared_dir(spark)
+    # The ids depend on how rows fell into partitions, so they are computed once
+    # and stored: both uses below read the same checkpointed rows.
     tagged = (df.repartitionByRange(n, *key).sortWithinPartitions(*key)
               .withColumn("_rn_part", F.spark_partition_id())
-              .withColumn("_rn_id", F.monotonically_increasing_id()))
+              .withColumn("_rn_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     pieces = tagged.groupBy("_rn_part", *group_cols).agg(F.count("*").alias("_rn_n"),
                                                          F.min("_rn_id").alias("_rn_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)

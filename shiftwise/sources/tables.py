@@ -129,15 +129,27 @@ def published_roster(roster_assignments: DataFrame) -> DataFrame:
 
 
 def holidays(holiday_calendar: DataFrame) -> DataFrame:
-    """Distinct (country, date) holidays.
-
-    The calendar covers a fixed span of years for a handful of countries and does
-    not grow with the number of plans, so callers may broadcast it.
-    """
+    """Distinct (country, date) holidays."""
     return (holiday_calendar.select("country", F.col("holiday_date").alias("date"))
             .dropDuplicates(["country", "date"]))
 
 
+# Largest table, in rows, that joins send whole to every task. 200,000 holiday
+# rows (country, date) are a few megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, source: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when ``source`` (default ``df``) has at most ``max_rows`` rows.
+
+    ``source`` is a table ``df`` is derived from with no more rows than it, so
+    the check reads at most ``max_rows + 1`` of its rows. Beyond the bound the
+    join is left to adaptive execution (a shuffle join, skew-split if needed).
+    """
+    probe = df if source is None else source
+    return F.broadcast(df) if probe.limit(max_rows + 1).count() <= max_rows else df
+
+
 # DuckDB statement of the cleaned plans, used by the reference SQL of the queries.
 PLANS_SQL_CTE = """
 plans AS (
