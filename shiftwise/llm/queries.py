@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftwise.llm import shards
+from shiftwise.llm.exact_dedup import duplicate_groups
 from shiftwise.llm.near_dedup import near_duplicates
+from shiftwise.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +18,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 80 % alike."""
     return near_duplicates(_table(spark, data_dir, "documents"), size=4)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards with nearly equal bytes, from the first version of a stored slot map."""
+    rows = shards.sized(_table(spark, data_dir, "documents"))
+    folder = run_dir(spark, "shards")
+    shards.slot_bytes(rows).write.parquet(f"{folder}/slots")
+    slots = spark.read.parquet(f"{folder}/slots")
+    shards.store_map(shards.edit_map(slots, shards=8), f"{folder}/map")
+    placed = shards.place(rows, shards.stored_map(spark, f"{folder}/map"), slots)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
