@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.components import connected_components
-from shiftwise.llm.words import Words, hash_words, mix, slices
+from shiftwise.llm.words import Words, hash_words, mix, ranges, slices
 from shiftwise.session import run_dir
 
 SHINGLE_WORDS = 5
@@ -106,8 +106,7 @@ def spanning_links(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILAR
                     continue
                 lengths = sizes[near]
                 starts = np.cumsum(lengths) - lengths
-                places = np.arange(lengths.sum()) + np.repeat(bounds[near] - starts, lengths)
-                shared = np.add.reduceat(marked[flat[places]].astype(np.int64), starts)
+                shared = np.add.reduceat(marked[flat[ranges(bounds[near], lengths)]].astype(np.int64), starts)
                 for j in near[whole * shared >= part * (lengths + len(own) - shared)]:
                     if group[j] != group[i]:
                         links.append((int(i), int(j)))

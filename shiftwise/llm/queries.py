@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import shards
+from shiftwise.llm import decontaminate, language, lm_score, pieces, quality, shards
 from shiftwise.llm.exact_dedup import duplicate_groups
 from shiftwise.llm.near_dedup import near_duplicates
 from shiftwise.session import run_dir
@@ -36,3 +37,54 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def _remainder(divisor: int):
+    """Which part of the documents a row belongs to, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def quality_weights(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """Quality weights from the labelled documents; a quarter of all documents is held out."""
+    labels = (_table(spark, data_dir, "labels").where(_remainder(4) != 2)
+              .select("doc_id", F.col("quality").alias("label")))
+    return quality.fit(_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def quality_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, also of those held out from training."""
+    documents = _table(spark, data_dir, "documents")
+    return quality.scored(documents, quality_weights(spark, data_dir)).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, with the benchmark items that it holds."""
+    documents = _table(spark, data_dir, "documents")
+    found = decontaminate.contaminated(documents, _table(spark, data_dir, "benchmark"))
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.col("coverage").isNotNull().alias("contaminated"),
+        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every whole document, decoded again as a check."""
+    return pieces.encoded(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them is held out from the dictionaries."""
+    documents = _table(spark, data_dir, "documents")
+    content = language.dictionaries(documents.where(_remainder(5) != 0).select("doc_id", "text", "lang"))
+    found = language.predicted(documents, content)
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("nearest").alias("lang_pred"),
+                        "score", F.col("lang").alias("lang_or_undetermined"))
+
+
+def good_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like documents labelled good than like the whole corpus."""
+    documents = _table(spark, data_dir, "documents")
+    good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    return lm_score.scored(documents, documents.join(good, "doc_id", "left_semi"), documents)

@@ -1,8 +1,8 @@
 """Words and shingles of many texts at once, as 64-bit hashes.
 
-A word is a run of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return, with A-Z lower-cased. Texts are hashed straight from
-Arrow's buffers, without making a Python string for any word.
+White space is blank, tab, line feed, vertical tab, form feed and carriage return;
+only A-Z are lower-cased. Texts are hashed straight from Arrow's buffers, without
+making a Python string for any word.
 """
 
 from __future__ import annotations
@@ -16,11 +16,33 @@ import pyarrow as pa
 SLICE_BYTES = 2_000_000
 """Texts are hashed in slices of about this size; a longer text is a slice of its own."""
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_VALUE = np.arange(1, 257, dtype=np.uint64)
-_VALUE[65:91] += np.uint64(32)
-_VALUE[_SPACE] = 0
+
+@dataclass(frozen=True)
+class Alphabet:
+    """What counts as a word: a run of bytes of one ``kind`` (0 separates words), hashed by ``value``."""
+
+    kind: np.ndarray
+    value: np.ndarray
+
+
+def _alphabet(lower: bool, marks: int) -> Alphabet:
+    kind = np.ones(256, np.int8)
+    kind[[b for b in range(33, 127) if not chr(b).isalnum()]] = marks
+    kind[[9, 10, 11, 12, 13, 32]] = 0
+    value = np.arange(1, 257, dtype=np.uint64)
+    if lower:
+        value[65:91] += np.uint64(32)
+    value[kind == 0] = 0
+    return Alphabet(kind, value)
+
+
+PLAIN = _alphabet(lower=True, marks=1)
+"""Words between white space, in lower case."""
+LETTERS = _alphabet(lower=True, marks=0)
+"""As PLAIN, but ASCII punctuation separates words too."""
+MARKS = _alphabet(lower=False, marks=2)
+"""Runs of punctuation are words of their own, and case is kept."""
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -36,6 +58,11 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(np.full(max(n, 1), _BASE, np.uint64))
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``starts[i], starts[i] + 1, ...`` with ``counts[i]`` numbers each, one after another."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 @dataclass
 class Words:
     """Hashes of all words of a slice of texts; text ``i`` owns ``bounds[i]:bounds[i + 1]``."""
@@ -50,7 +77,7 @@ class Words:
         """Hashes of every ``size`` consecutive words; none for a text with fewer words."""
         counts = np.maximum(self.counts() - size + 1, 0)
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        first = np.repeat(self.bounds[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])
+        first = ranges(self.bounds[:-1], counts)
         out = np.zeros(len(first), np.uint64)
         for k in range(size):
             out = mix(out * _BASE + self.hashes[first + k])
@@ -84,21 +111,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array) -> Words:
+def hash_words(texts: pa.Array, alphabet: Alphabet = PLAIN) -> Words:
     """Hash the words of all texts."""
     data, bounds = text_buffer(texts)
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    word = ~_SPACE[data]
-    begins = word.copy()
-    begins[1:] &= ~word[:-1]
+    kind = alphabet.kind[data]
+    begins = kind != 0
+    begins[1:] &= kind[1:] != kind[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(data)]
-    begins[cuts] = word[cuts]
+    begins[cuts] = kind[cuts] != 0
     starts = np.flatnonzero(begins)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    values = _VALUE[data[starts[0]:]] * _powers(int(place.max()) + 1)[place]
+    values = alphabet.value[data[starts[0]:]] * _powers(int(place.max()) + 1)[place]
     return Words(mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, bounds))
 
 
