@@ -24,6 +24,13 @@ def _stored(links: DataFrame) -> DataFrame:
     return links.where("v <> u").distinct().checkpoint()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has links (v, u) to one smaller node at most, and none if others link to it."""
+    ends = links.select(F.col("v").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("u").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; a component is its smallest node.
 
@@ -32,12 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     links = _stored(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
                     .where("v IS NOT NULL AND u IS NOT NULL"))
-    before = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(20,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("u").alias("v"), F.col("v").alias("u")))
         large = _towards_smallest(both, "u > v").where("v <> u").distinct()
         least = large.groupBy("v").agg(F.min("u").alias("m"))

@@ -79,8 +79,8 @@ def _sketches(size: int):
     return run
 
 
-def spanning_links(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARITY) -> list[tuple[int, int]]:
-    """Links that connect exactly what all links of ``sets`` connect.
+def linked_groups(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARITY) -> np.ndarray:
+    """A group number for each set; sets share it when a chain of links connects them.
 
     A set of n shingles can only be linked with sets that share one of its rarest
     n - ceil(similarity * n) + 1 shingles, so only those are compared.
@@ -89,7 +89,7 @@ def spanning_links(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILAR
     sizes = np.array([len(s) for s in sets])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     _, flat, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    seen, group, links = defaultdict(list), np.arange(len(sets)), []
+    seen, group = defaultdict(list), np.arange(len(sets))
     marked = np.zeros(len(counts), bool)
     for i in np.argsort(sizes, kind="stable"):
         own = flat[bounds[i]:bounds[i + 1]]
@@ -108,13 +108,11 @@ def spanning_links(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILAR
                 starts = np.cumsum(lengths) - lengths
                 shared = np.add.reduceat(marked[flat[ranges(bounds[near], lengths)]].astype(np.int64), starts)
                 for j in near[whole * shared >= part * (lengths + len(own) - shared)]:
-                    if group[j] != group[i]:
-                        links.append((int(i), int(j)))
-                        group[group == group[j]] = group[i]
+                    group[group == group[j]] = group[i]
         marked[own] = False
         for others in rare:
             others.append(int(i))
-    return links
+    return group
 
 
 def _confirm(size: int, similarity: tuple[int, int]):
@@ -124,9 +122,11 @@ def _confirm(size: int, similarity: tuple[int, int]):
             own = distinct_shingles(hash_words(batch.column("text")), size)
             ids += batch.column("doc_id").to_pylist()
             sets += np.split(own.hashes, own.bounds[1:-1])
-        links = spanning_links(sets, similarity)
-        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
-                         "b": pa.array([ids[j] for _, j in links], pa.int64())})
+        _, group = np.unique(linked_groups(sets, similarity), return_inverse=True)
+        ids, least = np.array(ids), np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, ids)
+        linked = ids > least[group]
+        return pa.table({"a": ids[linked], "b": least[group][linked]})
     return run
 
 
