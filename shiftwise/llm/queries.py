@@ -84,7 +84,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more every document reads like documents labelled good than like the whole corpus."""
+    """How much more every document reads like good documents than like the whole corpus.
+
+    Labels cover a part of the corpus, so the quality classifier says which documents are
+    good. That also spares a join, which would shuffle the text of all documents.
+    """
     documents = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    return lm_score.scored(documents, documents.join(good, "doc_id", "left_semi"), documents)
+    good = quality.accepted(documents.select("text"), quality_weights(spark, data_dir))
+    return lm_score.scored(documents, good, documents)
