@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.codes import strip_blanks_sql
 
-_INT = r"[+-]?[0-9]{1,9}"
+_INT = r"[+-]?[0-9]+"
 # A bracketed list: items separated by commas, blanks allowed, one trailing comma allowed.
 BRACKETED = rf"^\[\s*(?:{_INT}\s*(?:,\s*{_INT}\s*)*(?:,\s*)?)?\]$"
 # A bare list such as ``4,5`` or ``5`` (optionally with one trailing comma).
@@ -16,7 +16,7 @@ BARE = rf"^{_INT}\s*(?:,\s*{_INT}\s*)*(?:,\s*)?$"
 
 def _items_sql(expr: str) -> str:
     return (f"transform(filter(transform(split({expr}, ','), p -> {strip_blanks_sql('p')}), p -> p != ''), "
-            f"p -> cast(p AS int))")
+            f"p -> try_cast(p AS int))")
 
 
 def leave_array_sql(col: str, bare: bool = True) -> str:
@@ -33,7 +33,7 @@ def leave_array(col: str, bare: bool = True) -> Column:
     """Day array of a leave text column, in listed order with repeats kept.
 
     Null, empty or blank text and ``[]`` give an empty array. A bracketed list
-    gives its integers. With ``bare`` an unbracketed list such as ``4,5`` is read
+    gives its integers; one too large for an int is null. With ``bare`` an unbracketed list such as ``4,5`` is read
     too; without it, such text gives an empty array. Anything else is malformed
     and gives null.
     """

@@ -30,6 +30,7 @@ from shiftwise.operators.capacity import unavailable_day_list
 from shiftwise.operators.matching import daily_seat_matching, feasibility_precheck, roster_availability
 from shiftwise.operators.ranking import row_numbers
 from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats
+from shiftwise.session import run_dir
 
 SHARD_SEATS = 4000
 SEARCH_STEPS = 5_000_000
@@ -109,9 +110,10 @@ def _shard_inputs(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> t
         "plan_id", "worker_seq", "home_store", "unavailable", "n_shards",
         F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
     # Deal workers round-robin within each home store (floaters: null store) by capacity.
+    # Stores begin at different shards, so that single managers don't all meet in the first.
     workers = row_numbers(workers, ["plan_id", "home_store"], ["available_hours", "worker_seq"], "pos",
                           descending=("available_hours",))
-    workers = (workers.withColumn("shard", F.pmod(F.col("pos") - 1, F.col("n_shards")).cast("int"))
+    workers = (workers.withColumn("shard", F.pmod(F.col("pos") - 1 + F.crc32(F.coalesce("home_store", F.lit(""))), F.col("n_shards")).cast("int"))
                .drop("n_shards", "pos"))
     return seats, workers
 
@@ -130,7 +132,10 @@ def assign_shifts(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift
     searched = (seats.groupBy("plan_id", "shard")
                 .cogroup(workers.groupBy("plan_id", "shard"))
                 .applyInPandas(_search_shard, ASSIGN_SCHEMA))
-    return combine_status(status, searched)
+    # Status and seats both follow from the search, which must run only once.
+    folder = run_dir(slots.sparkSession, "seat-search")
+    searched.write.parquet(folder)
+    return combine_status(status, slots.sparkSession.read.parquet(folder))
 
 
 def combine_status(status: DataFrame, searched: DataFrame) -> DataFrame:

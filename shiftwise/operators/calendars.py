@@ -36,21 +36,6 @@ def month_holidays(plans: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
             .select("plan_id", "date", F.dayofmonth("date").alias("day")))
 
 
-def plan_dates(plans: DataFrame, holiday_calendar: DataFrame | None = None) -> DataFrame:
-    """One row per plan and date of its month, with the weekday code.
-
-    With a holiday calendar, ``is_holiday`` flags the plan country's holidays.
-    """
-    dates = plans.select("plan_id", "country", F.explode(month_dates("month_start")).alias("date"))
-    dates = dates.select("plan_id", "country", "date", F.dayofmonth("date").alias("day"),
-                         weekday_code("date").alias("weekday_code"))
-    if holiday_calendar is None:
-        return dates
-    hol = broadcast_if_small(holidays(holiday_calendar).withColumn("is_holiday", F.lit(True)), source=holiday_calendar)
-    return (dates.join(hol, ["country", "date"], "left")
-            .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False))))
-
-
 def store_policy(shift_patterns: DataFrame, plans: DataFrame) -> DataFrame:
     """Each template's store policy, with defaults for unconfigured stores.
 
@@ -85,14 +70,11 @@ def plan_stores(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:
         F.coalesce("maintenance_days", F.array().cast("array<int>")).alias("maintenance_days"))
 
 
-def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar: DataFrame,
-                    keep_markers: bool = False) -> DataFrame:
+def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
     """The effective day code per plan, store and date.
 
     ``FE`` when the store opens on holidays and the date is a holiday; none on a
-    maintenance day; otherwise the weekday code. Dates with no code are dropped
-    unless ``keep_markers`` is set, in which case all dates are kept with the
-    ``is_holiday`` and ``is_maintenance`` flags.
+    maintenance day; otherwise the weekday code. Dates with no code are dropped.
     """
     stores = plan_stores(plans, shift_patterns)
     dated = stores.select("plan_id", "store", "country", "holidays_available", "maintenance_days",
@@ -105,11 +87,8 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
     code = (F.when(F.col("holidays_available") & F.col("is_holiday"), F.lit(HOLIDAY_CODE))
             .when(F.col("is_maintenance"), F.lit(None).cast("string"))
             .otherwise(weekday_code("date")))
-    out = dated.select("plan_id", "store", "date", F.col("day").cast("int").alias("day"),
-                       code.alias("day_code"), "is_holiday", "is_maintenance")
-    if keep_markers:
-        return out
-    return out.where(F.col("day_code").isNotNull()).drop("is_holiday", "is_maintenance")
+    return dated.select("plan_id", "store", "date", F.col("day").cast("int").alias("day"),
+                        code.alias("day_code")).where(F.col("day_code").isNotNull())
 
 
 def _template_tokens(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:

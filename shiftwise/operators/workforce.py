@@ -38,24 +38,25 @@ def workforce_candidates(slots: DataFrame, capacity: DataFrame) -> DataFrame:
     """Mark managers, compute the hour gap floaters must cover, and rank floaters.
 
     ``gap`` = plan required hours (0 without slots) - managers' capacity.
-    ``floater_rank`` numbers floaters from 1 by capacity (null as 0) descending,
+    ``available_hours`` may be null, which counts as 0. ``floater_rank`` numbers floaters from 1 by capacity (null as 0) descending,
     ties by ``worker_seq``; it is null for managers.
     """
     need = slots.groupBy("plan_id").agg(F.sum(F.col("shift_hours") * F.col("headcount")).alias("required_hours"))
     cand = (capacity.select("plan_id", "worker_seq", "worker", "home_store",
-                            F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
+                            F.col("available_hours").cast("long").alias("available_hours"),
+                            F.coalesce("available_hours", F.lit(0)).cast("long").alias("hours"))
             .withColumn("is_manager", F.col("home_store").isNotNull()))
     mgr = (cand.groupBy("plan_id")
-           .agg(F.sum(F.when(F.col("is_manager"), F.col("available_hours")).otherwise(0)).alias("manager_hours")))
-    ranked = row_numbers(cand, ["plan_id", "is_manager"], ["available_hours", "worker_seq"], "pos",
-                         descending=("available_hours",))
+           .agg(F.sum(F.when(F.col("is_manager"), F.col("hours")).otherwise(0)).alias("manager_hours")))
+    ranked = row_numbers(cand, ["plan_id", "is_manager"], ["hours", "worker_seq"], "pos",
+                         descending=("hours",))
     return (ranked.withColumn("floater_rank", F.when(~F.col("is_manager"), F.col("pos")).cast("int"))
             .join(mgr, "plan_id")
             .join(need, "plan_id", "left")
             .withColumn("required_hours", F.coalesce("required_hours", F.lit(0.0)).cast("double"))
             .withColumn("gap", F.col("required_hours") - F.col("manager_hours"))
-            .select("plan_id", "worker_seq", "worker", "home_store", "is_manager", "available_hours",
-                    "floater_rank", "required_hours", "manager_hours", "gap"))
+            .select("plan_id", "worker_seq", "worker", "is_manager", "available_hours", "required_hours",
+                    F.col("manager_hours").cast("long").alias("manager_hours"), "gap", "floater_rank"))
 
 
 def tightest_counts(values: list[int], counts: list[int], gap: float) -> tuple[list[int], bool]:
@@ -128,6 +129,8 @@ def _plan_counts(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def minimum_workforce(candidates: DataFrame) -> DataFrame:
     """All managers plus the tightest floater subset (see the module docstring)."""
+    candidates = candidates.withColumnRenamed("available_hours", "capacity").withColumn(
+        "available_hours", F.coalesce("capacity", F.lit(0)))
     floaters = candidates.where(~F.col("is_manager"))
     groups = (candidates.groupBy("plan_id").agg(F.first("gap").alias("gap"))
               .join(floaters.groupBy("plan_id", "available_hours").agg(F.count("*").alias("n")), "plan_id", "left")
@@ -143,7 +146,7 @@ def minimum_workforce(candidates: DataFrame) -> DataFrame:
     picked = (floaters.join(take, ["plan_id", "available_hours"])
               .where(F.col("floater_rank") < F.col("first_rank") + F.col("take")))
     managers = candidates.where(F.col("is_manager"))
-    cols = ["plan_id", "worker_seq", "worker", "is_manager", "available_hours", "floater_rank"]
+    cols = ["plan_id", "worker_seq", "worker", "is_manager", F.col("capacity").alias("available_hours"), "floater_rank"]
     chosen = managers.select(*cols).unionByName(picked.select(*cols))
     return chosen.join(covers, "plan_id")
 
@@ -161,7 +164,9 @@ def workforce_summary(candidates: DataFrame, selected: DataFrame) -> DataFrame:
         F.sum("available_hours").alias("selected_hours"),
         F.count("*").alias("n_selected"),
         F.first("covers_demand").alias("covers_demand"),
-        F.transform(F.array_sort(F.collect_list(order)), lambda x: x["worker"]).alias("workers"))
+        F.transform(F.array_sort(F.collect_list(order)), lambda x: x["worker"]).alias("names"))
     return plans.join(agg, "plan_id", "left").select(
-        "plan_id", "required_hours", "gap", F.coalesce("selected_hours", F.lit(0)).alias("selected_hours"),
-        F.coalesce("n_selected", F.lit(0)).alias("n_selected"), "covers_demand", "workers")
+        "plan_id", "required_hours", F.coalesce("selected_hours", F.lit(0)).alias("selected_hours"),
+        F.coalesce("n_selected", F.lit(0)).cast("int").alias("n_selected"),
+        F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+        F.coalesce("covers_demand", F.col("gap") <= 0).alias("covers_demand"))

@@ -14,6 +14,7 @@ that was interrupted.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from shiftwise.operators import assignment as asg
 from shiftwise.operators import audit, calendars, capacity, demand, reporting, views, workforce
-from shiftwise.plans.stores import commit, committed, new_unit_id, read_or_empty, table_exists
+from shiftwise.plans.stores import commit, committed, new_unit_id, read_or_empty, stored_once, table_exists
 from shiftwise.session import run_dir
 from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.csv_files import read_table, write_table
@@ -373,23 +374,25 @@ def run_month(spark: SparkSession, data_dir: str, out_dir: str,
     data rather than recomputing the lineage. Assignment is resumable (see
     :func:`run_assignment`). Reports cover the roster this run produced.
     """
-    inputs = Inputs.read(spark, data_dir)
+    return run_month_inputs(spark, Inputs.read(spark, data_dir), out_dir, plans_per_batch)
+
+
+def run_month_inputs(spark: SparkSession, inputs: Inputs, out_dir: str,
+                     plans_per_batch: int = PLANS_PER_BATCH) -> DataFrame:
+    """As :func:`run_month`, from input tables that are already at hand."""
     plans = inputs.plans()
-    stage = f"{out_dir}/stage"
-    if not table_exists(spark, f"{stage}/slots"):
-        (demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar)
-         .withColumn("month", _month("date")).write.partitionBy("month").parquet(f"{stage}/slots"))
-    if not table_exists(spark, f"{stage}/worker_capacity"):
-        capacity.worker_capacity(inputs.staff_roster, plans).write.parquet(f"{stage}/worker_capacity")
-    slots = spark.read.parquet(f"{stage}/slots").drop("month")
-    cap = spark.read.parquet(f"{stage}/worker_capacity")
+
+    def stage(name: str, table: DataFrame) -> DataFrame:
+        return spark.read.parquet(stored_once(spark, f"{out_dir}/stage/{name}", table.write.parquet))
+
+    slots = stage("slots", demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar))
+    cap = stage("worker_capacity", capacity.worker_capacity(inputs.staff_roster, plans))
     status = run_assignment(spark, plans, slots, cap, inputs.shift_patterns, inputs.staff_roster,
                             f"{out_dir}/assignment", plans_per_batch)
     own = read_assignments(spark, f"{out_dir}/assignment")
-    if not table_exists(spark, f"{out_dir}/reports/worker_report"):
-        write_table(reporting.worker_report(own, cap, plans), f"{out_dir}/reports/worker_report")
-    if not table_exists(spark, f"{out_dir}/reports/store_report"):
-        write_table(reporting.store_report(own, cap), f"{out_dir}/reports/store_report")
+    for name, report in (("worker_report", reporting.worker_report(own, cap, plans)),
+                         ("store_report", reporting.store_report(own, cap))):
+        stored_once(spark, f"{out_dir}/reports/{name}", partial(write_table, report))
     per_plan = demand.plan_required_hours(slots)
     workers = cap.groupBy("plan_id").agg(F.count("*").alias("n_workers"))
     return (plans.select("plan_id").join(status, "plan_id", "left")

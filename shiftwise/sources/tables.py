@@ -106,9 +106,6 @@ class Inputs:
     def plans(self) -> DataFrame:
         return distinct_plans(self.plan_settings)
 
-    def roster(self) -> DataFrame:
-        return published_roster(self.roster_assignments)
-
 
 def distinct_plans(plan_settings: DataFrame) -> DataFrame:
     """One row per plan with its month.
