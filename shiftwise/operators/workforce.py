@@ -59,18 +59,44 @@ def workforce_candidates(slots: DataFrame, capacity: DataFrame) -> DataFrame:
                     F.col("manager_hours").cast("long").alias("manager_hours"), "gap", "floater_rank"))
 
 
+def certain_counts(values: list[int], counts: list[int], target: int) -> list[int]:
+    """Floaters of each value (descending) that every best selection takes.
+
+    Any v workers with smaller values than v hold some whose sum is a multiple of v.
+    Fewer workers of value v could replace those. So a best selection has fewer than v
+    workers below v, with a sum under v * v, or leaves fewer than v - 1 workers of value v.
+    """
+    certain, larger = [], 0
+    for v, n in zip(values, counts):
+        certain.append(max(0, min(n - v + 2, n, -((v * v + larger - target) // v))))
+        larger += v * n
+    return certain
+
+
 def tightest_counts(values: list[int], counts: list[int], gap: float) -> tuple[list[int], bool]:
     """How many floaters to take of each capacity value (values in descending order).
 
-    Returns the counts and whether ``gap`` is covered. Bounded knapsack on exact
-    sums up to ``ceil(gap) + max(values)`` with binary splitting of each group;
-    suffix tables give the lexicographic reconstruction.
+    Returns the counts and whether ``gap`` is covered. Workers that are certain to be
+    taken are set aside, so what is left to search doesn't grow with the gap.
     """
-    if gap <= 0:
-        return [0] * len(values), True
     target = math.ceil(gap)
-    if not values or sum(v * c for v, c in zip(values, counts)) < target:
+    if target <= 0:
+        return [0] * len(values), True
+    if sum(v * c for v, c in zip(values, counts)) < target:
         return [0] * len(values), False
+    certain = certain_counts(values, counts, target)
+    rest = _searched_counts(values, [n - c for n, c in zip(counts, certain)],
+                            target - sum(v * c for v, c in zip(values, certain)))
+    return [a + b for a, b in zip(certain, rest)], True
+
+
+def _searched_counts(values: list[int], counts: list[int], target: int) -> list[int]:
+    """Bounded knapsack on exact sums up to ``target + max(values)``.
+
+    Groups are split in powers of two; suffix tables give the lexicographic reconstruction.
+    """
+    if target <= 0:
+        return [0] * len(values)
     size = target + max(values)
     n = len(values)
     # suffix[j][s]: fewest floaters from groups j.. that sum to exactly s.
@@ -103,7 +129,7 @@ def tightest_counts(values: list[int], counts: list[int], gap: float) -> tuple[l
         chosen.append(pick)
         remaining_sum -= pick * v
         remaining_cnt -= pick
-    return chosen, True
+    return chosen
 
 
 _COUNTS_SCHEMA = T.StructType([
