@@ -21,7 +21,7 @@ from shiftwise.session import run_dir
 SEED_WORDS = 5
 COVERAGE = 0.5
 """A document holds an item when tiles cover at least this share of the item's words."""
-BITMAP_BITS = 24
+BITMAP_BITS = 26
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -103,7 +103,7 @@ def _covered(batches):
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bit for each leading :data:`BITMAP_BITS` bits that a seed has: 2 MB for a benchmark of any size."""
+    """A bit for each leading :data:`BITMAP_BITS` bits that a seed has: 8 MB for a benchmark of any size."""
     lead = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
     bytes_ = (seeds.groupBy(F.shiftright(lead, 3).alias("at"))
               .agg(F.bit_or(F.expr(f"shiftleft(1, int(shiftrightunsigned(seed, {64 - BITMAP_BITS}) & 7))")).alias("bits")))
