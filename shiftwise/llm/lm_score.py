@@ -22,12 +22,13 @@ from shiftwise.llm.words import Words, hash_words, mix, slices
 
 WORD_CELLS = 1 << 20
 PAIR_CELLS = 1 << 21
-PAGE = 4096
+PAGE = 512
 LEAST_COUNT = 5
 """Words seen less often in the background share one entry of the vocabulary."""
 WEIGHT = 100.0
 """Weight of the one-word model in each two-word probability, in counts."""
-TASK_GROUPS = 64
+TASKS_PER_GROUP = 1000
+"""Pages of so many tasks are added up first, then the sums of the groups."""
 
 PAGES = "page long, cells binary"
 SCORED = "doc_id long, n_words long, target_loss double, background_loss double, difference double"
@@ -74,7 +75,7 @@ def _added(batches):
     for batch in batches:
         for page, cells in zip(batch.column("page").to_pylist(), batch.column("cells"), strict=True):
             cells = np.frombuffer(cells.as_buffer(), np.int64)
-            sums[page] = sums[page] + cells if page in sums else cells
+            sums[page] = sums[page] + cells if page in sums else cells.copy()  # a view would keep the whole batch
     yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array([c.tobytes() for c in sums.values()], pa.binary())],
                                      names=["page", "cells"])
 
@@ -82,7 +83,7 @@ def _added(batches):
 def count(texts: DataFrame, known: np.ndarray | None = None) -> np.ndarray:
     """Counts of all word cells, followed by those of all pairs if a vocabulary is given."""
     pages = (texts.select("text").mapInArrow(_counted(known), PAGES)
-             .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)))
+             .withColumn("part", F.floor(F.spark_partition_id() / TASKS_PER_GROUP))
              .repartition("page", "part").select("page", "cells").mapInArrow(_added, PAGES)
              .repartition("page").mapInArrow(_added, PAGES))
     out = np.zeros(WORD_CELLS + (0 if known is None else PAIR_CELLS), np.int64)
