@@ -9,67 +9,53 @@ Plan status, in order of precedence:
   capacity, or a day whose largest matching leaves seats open;
 * ``UNKNOWN`` -- the bounded search ended without a full assignment.
 
-Plans are independent. A plan with many seats is split into shards: its workers
-and its seats are dealt round-robin over ``ceil(seats / shard_seats)`` shards,
-and each shard is searched on its own. Every worker belongs to one shard, so
-rules K4 and K5 still hold for the union, and each slot's seats are spread over
-shards whose workers are all distinct (K1). A plan is FEASIBLE only if all of
-its shards are; a failing shard makes it UNKNOWN, never INFEASIBLE. The split
-depends only on the plan's own rows, so results do not depend on other plans
-or on the partitioning.
+Plans are independent, and all are searched in the same way. In each round the workers
+of a plan are dealt over ``ceil(seats / SHARD_SEATS)`` shards, so that a large plan is
+many small tasks. Filled seats go with their worker and open ones are dealt out. A
+worker is in one shard at a time, so rules K4 and K5 hold for the union, and with K4 the
+seats of a slot have different workers (K1). Seats that a shard can't fill are dealt
+again in the next round, among other workers. Only seats that stay open at the end make
+a plan UNKNOWN. The dealing depends only on the plan's own rows, so results don't depend
+on other plans or on the partitioning.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shiftwise.operators.capacity import unavailable_day_list
 from shiftwise.operators.matching import daily_seat_matching, feasibility_precheck, roster_availability
 from shiftwise.operators.ranking import row_numbers
-from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats
+from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats, repair_seats
 from shiftwise.session import run_dir
 
 SHARD_SEATS = 4000
 SEARCH_STEPS = 5_000_000
+ROUNDS = 12
+"""Open seats of a plan with several shards are dealt out so many times at most."""
 
-ASSIGN_SCHEMA = T.StructType([
-    T.StructField("plan_id", T.LongType()),
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("template_seq", T.IntegerType()),
-    T.StructField("code_seq", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("worker_seq", T.IntegerType()),
-])
+SEATS = ("plan_id long, n_shards int, template_seq int, code_seq int, day int, seat_no int, store string, "
+         "length long, worker_seq int")
 
 
-def _search_shard(key: tuple, seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
-    plan_id, shard = int(key[0]), int(key[1])
+def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
+    """The seats of one shard with the workers found for them."""
     seats = seats.sort_values(["template_seq", "code_seq", "day", "seat_no"])
-    workers = workers.sort_values("worker_seq")
-    seat_objs = [Seat(slot=(int(r.template_seq), int(r.code_seq), int(r.day)), day=int(r.day), store=r.store,
-                      length=int(round(float(r.shift_hours) * SCALE)))
-                 for r in seats.itertuples(index=False)]
-    worker_objs = []
-    for r in workers.itertuples(index=False):
-        away = frozenset(int(d) for d in (r.unavailable if r.unavailable is not None else ()))
-        home = r.home_store if isinstance(r.home_store, str) else None
-        worker_objs.append(Worker(seq=int(r.worker_seq), home=home,
-                                  capacity=int(r.available_hours) * SCALE, away=away))
-    try:
-        done = fill_seats(seat_objs, worker_objs, steps=SEARCH_STEPS)
-    except (ValueError, KeyError, IndexError, ArithmeticError):
-        # A shard with unusable input ends undecided instead of failing the task for every plan.
-        done = False
-    status = "FEASIBLE" if done else "UNKNOWN"
-    rows = [(plan_id, shard, status, None, None, None, None)]
-    if done:
-        rows += [(plan_id, shard, status, s.slot[0], s.slot[1], s.slot[2], s.worker) for s in seat_objs]
-    return pd.DataFrame(rows, columns=[f.name for f in ASSIGN_SCHEMA.fields]).astype(
-        {"template_seq": "Int32", "code_seq": "Int32", "day": "Int32", "worker_seq": "Int32"})
+    places = [Seat(slot=(r.template_seq, r.code_seq, r.day), day=r.day, store=r.store, length=r.length,
+                   worker=None if pd.isna(r.worker_seq) else int(r.worker_seq))
+              for r in seats.itertuples(index=False)]
+    people = [Worker(seq=r.worker_seq, home=r.home_store if isinstance(r.home_store, str) else None,
+                     capacity=r.available_hours * SCALE,
+                     away=frozenset(r.unavailable if r.unavailable is not None else ()))
+              for r in workers.sort_values("worker_seq").itertuples(index=False)]
+    search = fill_seats if seats["worker_seq"].isna().all() else repair_seats
+    search(places, people, steps=SEARCH_STEPS)
+    seats["worker_seq"] = pd.array([s.worker for s in places], "Int32")
+    return seats[[field.split()[0] for field in SEATS.split(", ")]]
 
 
 def invalid_plans(shift_patterns: DataFrame, staff_roster: DataFrame) -> DataFrame:
@@ -98,24 +84,49 @@ def plan_status(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift_p
     return df.select("plan_id", "n_seats", n_shards.alias("n_shards"), status.alias("pre_status"))
 
 
-def _shard_inputs(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    todo = status.where(F.col("pre_status").isNull()).select("plan_id", "n_shards")
-    seats = (slots.where(F.col("headcount") > 0)
-             .join(todo, "plan_id")
-             .select("plan_id", "template_seq", "code_seq", "day", "store", "shift_hours", "n_shards",
-                     F.explode(F.sequence(F.lit(0), F.col("headcount") - 1)).alias("seat_no")))
-    deal = F.pmod(F.col("template_seq") + F.col("code_seq") + F.col("day") + F.col("seat_no"), F.col("n_shards"))
-    seats = seats.withColumn("shard", deal.cast("int")).drop("n_shards")
-    workers = unavailable_day_list(capacity).join(todo, "plan_id").select(
-        "plan_id", "worker_seq", "home_store", "unavailable", "n_shards",
+def _open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every seat of the plans to be searched, as :data:`SEATS`."""
+    # A shift of unknown length fits nobody's hours.
+    length = F.coalesce(F.round(F.col("shift_hours") * SCALE).cast("long"), F.lit(1 << 60))
+    return (slots.where(F.col("headcount") > 0)
+            .join(status.where("pre_status IS NULL").select("plan_id", "n_shards"), "plan_id")
+            .select("plan_id", "n_shards", "template_seq", "code_seq", "day",
+                    F.explode(F.sequence(F.lit(0), F.col("headcount") - 1)).alias("seat_no"), "store",
+                    length.alias("length"), F.lit(None).cast("int").alias("worker_seq")))
+
+
+def _search_round(seats: DataFrame, workers: DataFrame, number: int) -> DataFrame:
+    """Deal seats and workers over their plan's shards and search each shard."""
+    own = F.xxhash64("worker_seq", F.lit(number))
+    dealt = F.col("template_seq") + F.col("code_seq") + F.col("day") + F.col("seat_no") + number
+    seats = seats.withColumn("shard", F.pmod(F.when(F.col("worker_seq").isNull(), dealt).otherwise(own), "n_shards"))
+    workers = (workers.join(seats.select("plan_id", "n_shards").distinct(), "plan_id")
+               .withColumn("shard", F.pmod(own, "n_shards")).drop("n_shards"))
+    return (seats.groupBy("plan_id", "shard").cogroup(workers.groupBy("plan_id", "shard"))
+            .applyInPandas(_search_shard, SEATS))
+
+
+def search_seats(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Every seat of the searched plans as :data:`SEATS`, with a worker or null.
+
+    Each round is stored. A round takes only plans that have open seats and several
+    shards; in a single shard, all workers have been tried already.
+    """
+    spark, folder = slots.sparkSession, run_dir(slots.sparkSession, "seat-search")
+    workers = unavailable_day_list(capacity).select(
+        "plan_id", "worker_seq", "home_store", "unavailable",
         F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
-    # Deal workers round-robin within each home store (floaters: null store) by capacity.
-    # Stores begin at different shards, so that single managers don't all meet in the first.
-    workers = row_numbers(workers, ["plan_id", "home_store"], ["available_hours", "worker_seq"], "pos",
-                          descending=("available_hours",))
-    workers = (workers.withColumn("shard", F.pmod(F.col("pos") - 1 + F.crc32(F.coalesce("home_store", F.lit(""))), F.col("n_shards")).cast("int"))
-               .drop("n_shards", "pos"))
-    return seats, workers
+    seats, finished = _open_seats(status, slots), []
+    for number in range(ROUNDS):
+        _search_round(seats, workers, number).write.parquet(f"{folder}/{number}")
+        found = spark.read.parquet(f"{folder}/{number}")
+        unfinished = found.where("worker_seq IS NULL AND n_shards > 1").select("plan_id").distinct()
+        if number == ROUNDS - 1 or unfinished.isEmpty():
+            finished.append(found)
+            break
+        finished.append(found.join(unfinished, "plan_id", "left_anti"))
+        seats = found.join(unfinished, "plan_id", "left_semi")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def assign_shifts(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift_patterns: DataFrame,
@@ -128,34 +139,23 @@ def assign_shifts(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift
     """
     if status is None:
         status = plan_status(plans, slots, capacity, shift_patterns, staff_roster)
-    seats, workers = _shard_inputs(status, slots, capacity)
-    searched = (seats.groupBy("plan_id", "shard")
-                .cogroup(workers.groupBy("plan_id", "shard"))
-                .applyInPandas(_search_shard, ASSIGN_SCHEMA))
-    # Status and seats both follow from the search, which must run only once.
-    folder = run_dir(slots.sparkSession, "seat-search")
-    searched.write.parquet(folder)
-    return combine_status(status, slots.sparkSession.read.parquet(folder))
+    return combine_status(status, search_seats(status, slots, capacity))
 
 
 def combine_status(status: DataFrame, searched: DataFrame) -> DataFrame:
-    """Plan status from the shard results, and the seat rows of FEASIBLE plans."""
-    shard_status = (searched.where(F.col("template_seq").isNull())
-                    .groupBy("plan_id")
-                    .agg(F.count("*").alias("n_done"),
-                         F.count(F.when(F.col("status") == "FEASIBLE", 1)).alias("n_ok")))
-    final = (status.join(shard_status, "plan_id", "left")
+    """Plan status from the searched seats, and the seat rows of FEASIBLE plans."""
+    filled = searched.groupBy("plan_id").agg(F.count("worker_seq").alias("n_filled"))
+    final = (status.join(filled, "plan_id", "left")
              .select("plan_id", "n_seats",
                      F.coalesce(F.col("pre_status"),
-                                F.when(F.col("n_ok") == F.col("n_shards"), F.lit("FEASIBLE"))
+                                F.when(F.col("n_filled") == F.col("n_seats"), F.lit("FEASIBLE"))
                                 .otherwise(F.lit("UNKNOWN"))).alias("status")))
-    seat_rows = (searched.where(F.col("template_seq").isNotNull())
-                 .join(final.where((F.col("status") == "FEASIBLE") & (F.col("n_seats") > 0)).select("plan_id"),
-                       "plan_id", "left_semi")
+    has_seats = (F.col("status") == "FEASIBLE") & (F.col("n_seats") > 0)
+    seat_rows = (searched.join(final.where(has_seats).select("plan_id"), "plan_id", "left_semi")
                  .select("plan_id", F.lit("FEASIBLE").alias("status"), "template_seq", "code_seq", "day",
                          "worker_seq"))
     null_int = F.lit(None).cast("int")
-    plan_rows = (final.where(~((F.col("status") == "FEASIBLE") & (F.col("n_seats") > 0)))
+    plan_rows = (final.where(~has_seats)
                  .select("plan_id", "status", null_int.alias("template_seq"), null_int.alias("code_seq"),
                          null_int.alias("day"), null_int.alias("worker_seq")))
     return seat_rows.unionByName(plan_rows)
@@ -183,20 +183,24 @@ def assignment_details(pairs: DataFrame, slots: DataFrame, capacity: DataFrame)
 def lowest_seq_pairs(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
     """For each slot, its eligible workers with the lowest ``worker_seq``, up to headcount.
 
-    Every slot of a store and day has the same eligible workers, so the ranking
-    is done once per (plan, store, day) rather than per slot, over the workers
-    free that day (managers of the store and floaters).
+    Every slot of a store and day has the same eligible workers, so workers are ranked once
+    per (plan, store, day). No store takes more floaters on a day than its largest headcount,
+    so only the first free floaters of each day are joined with the stores.
     """
     avail = roster_availability(staff_roster)
+    free = ~F.coalesce(F.array_contains("unavailable", F.col("day")), F.lit(False))
     groups = (slots.where(F.col("headcount") > 0)
               .groupBy("plan_id", "store", "day").agg(F.max("headcount").alias("k")))
     managers = (avail.where(F.col("home_store").isNotNull())
                 .select("plan_id", F.col("home_store").alias("store"), "worker_seq", "unavailable")
-                .join(groups, ["plan_id", "store"]))
+                .join(groups, ["plan_id", "store"]).where(free))
+    days = groups.groupBy("plan_id", "day").agg(F.max("k").alias("most"))
     floaters = (avail.where(F.col("home_store").isNull()).select("plan_id", "worker_seq", "unavailable")
-                .join(groups, "plan_id"))
-    pool = managers.unionByName(floaters.select(*managers.columns))
-    pool = pool.where(~F.coalesce(F.array_contains("unavailable", F.col("day")), F.lit(False)))
+                .join(days, "plan_id").where(free).select("plan_id", "day", "worker_seq", "most"))
+    first = row_numbers(floaters, ["plan_id", "day"], ["worker_seq"], "pos").where(F.col("pos") <= F.col("most"))
+    cols = ["plan_id", "store", "day", "worker_seq", "k"]
+    pool = managers.select(cols).unionByName(
+        first.join(groups, ["plan_id", "day"]).where(F.col("pos") <= F.col("k")).select(cols))
     ranked = row_numbers(pool, ["plan_id", "store", "day"], ["worker_seq"], "pos").where(F.col("pos") <= F.col("k"))
     return (slots.where(F.col("headcount") > 0)
             .select("plan_id", "template_seq", "code_seq", "day", "store", "headcount")

@@ -17,8 +17,9 @@ open is repaired with short chains:
   their seat to a worker free that day.
 
 Every step counts against a fixed budget (never a clock), so a retried task
-gives the same answer. The result is a full assignment or ``None``
-(undecided); proofs of infeasibility are made beforehand by Spark aggregates.
+gives the same answer. Seats that no move can fill stay open, and the caller may
+try them again among other workers (:func:`repair_seats`). Proofs of infeasibility
+are made beforehand by Spark aggregates.
 """
 
 from __future__ import annotations
@@ -135,7 +136,8 @@ def _repair(seat: Seat, workers: list[Worker], budget: Budget) -> bool:
     return False
 
 
-def _attempt(seats: list[Seat], workers: list[Worker], day_order: list[int], budget: Budget) -> bool:
+def _attempt(seats: list[Seat], workers: list[Worker], day_order: list[int], budget: Budget) -> int:
+    """Fill the days in the given order from an empty month; returns how many seats stay open."""
     for w in workers:
         w.left = w.capacity
         w.busy = {}
@@ -153,21 +155,22 @@ def _attempt(seats: list[Seat], workers: list[Worker], day_order: list[int], bud
     for w in workers:
         if w.home is not None:
             managers_by_store.setdefault(w.home, []).append(w)
+    n_open = 0
     for d in day_order:
-        if not budget.spend(len(by_day[d]) + len(workers)):
-            return False
+        budget.spend(len(by_day[d]) + len(workers))
         _fill_day(d, by_day[d], workers, chances, managers_by_store)
         for w in workers:
             if d not in w.away and (w.home is None or w.home in stores_by_day[d]):
                 chances[w.seq] -= 1
-        for seat in by_day[d]:
-            if seat.worker is None and not _repair(seat, workers, budget):
-                return False
-    return True
+        n_open += sum(seat.worker is None and not _repair(seat, workers, budget) for seat in by_day[d])
+    return n_open
 
 
 def fill_seats(seats: list[Seat], workers: list[Worker], steps: int = 2_000_000) -> bool:
-    """Fill every seat; True on success (seats carry their worker), False if undecided."""
+    """Fill the seats from an empty month and keep the best of a few orders of days.
+
+    Seats carry their worker afterwards, or None. True if none stays open.
+    """
     if not seats:
         return True
     days = sorted({s.day for s in seats})
@@ -177,9 +180,26 @@ def fill_seats(seats: list[Seat], workers: list[Worker], steps: int = 2_000_000)
     free = {d: sum(1 for w in workers if d not in w.away) for d in days}
     scarce_first = sorted(days, key=lambda d: (-(seat_count[d] / max(1, free[d])), d))
     budget = Budget(steps)
+    fewest, best = len(seats) + 1, []
     for order in (days, scarce_first, list(reversed(days))):
-        if _attempt(seats, workers, order, budget):
-            return True
-        if budget.steps <= 0:
+        n_open = _attempt(seats, workers, order, budget)
+        if n_open < fewest:
+            fewest, best = n_open, [s.worker for s in seats]
+        if not n_open or budget.steps <= 0:
             break
-    return False
+    for seat, worker in zip(seats, best, strict=True):
+        seat.worker = worker
+    return not fewest
+
+
+def repair_seats(seats: list[Seat], workers: list[Worker], steps: int = 2_000_000) -> bool:
+    """Fill open seats while the other seats keep a worker, though maybe another one."""
+    by_seq = {w.seq: w for w in workers}
+    for w in workers:
+        w.left = w.capacity
+    for seat in seats:
+        if seat.worker is not None:
+            _take(by_seq[seat.worker], seat)
+    budget = Budget(steps)
+    left = [not _repair(seat, workers, budget) for seat in seats if seat.worker is None]
+    return not any(left)

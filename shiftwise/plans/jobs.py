@@ -14,6 +14,7 @@ that was interrupted.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ from shiftwise.sources.json_files import json_export as roster_json, ordered_rec
 from shiftwise.sources.settings import store_policies
 from shiftwise.sources.tables import distinct_plans
 
-PLANS_PER_BATCH = 2000
+PLANS_PER_BATCH = 100_000
+FILES_PER_BATCH = 16
 
 
 def _month(col: str = "month_start"):
@@ -295,6 +297,23 @@ def published_layout(assigned: DataFrame, slots: DataFrame, cap: DataFrame) -> D
                        F.lit(None).cast("timestamp_ntz").alias("submitted_at"))
 
 
+def _batched_inputs(todo: DataFrame, n_batches: int, folder: str,
+                    tables: list[DataFrame]) -> Callable[[int], list[DataFrame]]:
+    """Store the rows of the plans in ``todo`` by batch, so that each batch reads its own rows alone."""
+    if n_batches == 1:
+        return lambda _: [table.join(todo, "plan_id", "left_semi") for table in tables]
+    spark = todo.sparkSession
+    for i, table in enumerate(tables):
+        # A plan may hold a large share of a batch, so rows are dealt by all of their columns.
+        (table.join(todo, "plan_id", "left_semi")
+         .withColumn("batch", F.pmod(F.xxhash64("plan_id"), F.lit(n_batches)))
+         .repartition("batch", F.pmod(F.xxhash64(*table.columns), F.lit(FILES_PER_BATCH)))
+         .write.partitionBy("batch").parquet(f"{folder}/{i}"))
+    schemas = [T.StructType([*table.schema, T.StructField("batch", T.LongType())]) for table in tables]
+    return lambda b: [spark.read.schema(schema).parquet(f"{folder}/{i}").where(F.col("batch") == b).drop("batch")
+                      for i, schema in enumerate(schemas)]
+
+
 def run_assignment(spark: SparkSession, plans: DataFrame, slots: DataFrame, cap: DataFrame,
                    shift_patterns: DataFrame, staff_roster: DataFrame, out_dir: str,
                    plans_per_batch: int = PLANS_PER_BATCH) -> DataFrame:
@@ -309,15 +328,12 @@ def run_assignment(spark: SparkSession, plans: DataFrame, slots: DataFrame, cap:
     done = committed(spark, commits_path).select("plan_id")
     todo = plans.select("plan_id").join(done, "plan_id", "left_anti")
     n_todo = todo.count()
-    n_batches = max(1, math.ceil(n_todo / plans_per_batch)) if n_todo else 0
+    n_batches = math.ceil(n_todo / plans_per_batch)
+    unit_inputs = _batched_inputs(todo, n_batches, run_dir(spark, "assignment-inputs"),
+                                  [plans, slots, cap, shift_patterns, staff_roster]) if n_todo else None
     for b in range(n_batches):
-        batch = todo.where(F.pmod(F.xxhash64("plan_id"), F.lit(n_batches)) == b)
         unit = new_unit_id()
-        bp = plans.join(batch, "plan_id", "left_semi")
-        bs = slots.join(batch, "plan_id", "left_semi")
-        bc = cap.join(batch, "plan_id", "left_semi")
-        bt = shift_patterns.join(batch, "plan_id", "left_semi")
-        br = staff_roster.join(batch, "plan_id", "left_semi")
+        bp, bs, bc, bt, br = unit_inputs(b)
         assigned = asg.assign_shifts(bp, bs, bc, bt, br)
         unit_dir = f"{out_dir}/runs/{unit}"
         assigned.write.mode("errorifexists").parquet(f"{unit_dir}/seats")
