@@ -136,13 +136,14 @@ def merge_roster_rows(spark: SparkSession, rows: DataFrame, plans: DataFrame, ta
     whose id is already stored are skipped, the rest are appended to the month
     partitions of their plan. Applying the same rows again adds nothing.
     """
-    incoming = rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"])
+    incoming = (rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"])
+                .join(plans.select("plan_id", _month().alias("month")), "plan_id", "left"))
     if table_exists(spark, table_path):
-        stored_ids = spark.read.parquet(table_path).select("assignment_id")
-        incoming = incoming.join(stored_ids, "assignment_id", "left_anti")
-    months = plans.select("plan_id", _month().alias("month"))
-    (incoming.join(months, "plan_id", "left")
-     .write.mode("append").partitionBy("month").parquet(table_path))
+        # Only months that get rows are read. Rows of plans without settings have no month yet.
+        months = [r.month for r in rows.join(plans, "plan_id").select(_month().alias("month")).distinct().collect()]
+        stored = spark.read.parquet(table_path).where(F.col("month").isin(months) | F.col("month").isNull())
+        incoming = incoming.join(stored.select("assignment_id"), "assignment_id", "left_anti")
+    incoming.write.mode("append").partitionBy("month").parquet(table_path)
 
 
 def read_roster_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -13,7 +13,9 @@ import json
 import pytest
 
 from shiftwise import entrypoints as q
-from shiftwise.plans import csv_jobs, jobs
+from shiftwise.operators import capacity
+from shiftwise.plans import csv_jobs, jobs, refresh
+from shiftwise.sources import Inputs
 from shiftwise.sources.tables import SCHEMAS, read_table
 
 SENT, FEBRUARY = dt.datetime(2025, 1, 20), dt.date(2025, 2, 1)
@@ -47,6 +49,12 @@ EXPECTED = {
     jobs.plan_settings_ingest: [(1, 2, 1, True, None), (2, 1, 0, False, "missing weekly_hours")],
     jobs.report_job: [(1, 2, 1, 18.0, 0, 5)],
     jobs.calendar_export_job: [(1, "store", "S", 28, 3), (1, "worker", "A", 28, 2), (1, "worker", "C", 28, 1)],
+    jobs.roster_audit_job: [(1, "K1", 5)],
+    jobs.assignment_job: [(1, "FEASIBLE", 8), (2, "FEASIBLE", 0)],
+    q.status_shares: [("FEASIBLE", 2, 1.0)],
+    q.shift_metrics: [(1, 0, "S", "LU, MA", 2, 12.0, 6.0, 1, 12.0), (1, 1, "S", "MN", 1, 12.0, 6.0, 1, 6.0)],
+    q.assignment_details: [(1, i, 0, i // 4, 0, "A", "S", "LU" if i < 4 else "MA", *HOURS, day)
+                           for i, day in enumerate([3, 10, 17, 24, 4, 11, 18, 25])],
     jobs.monthly_plan_run: [(1, "FEASIBLE", 8, 8, 48.0, 2, 8), (2, "FEASIBLE", 0, 0, 0.0, 2, 0)],
 }
 
@@ -77,6 +85,38 @@ def test_capacity_and_dashboard(spark, month):
     assert (total.n_plans, total.required_hours, total.capacity_hours, total.n_workers) == (2, 48, 368, 4)
 
 
+def test_calendars(spark, month):
+    grid = {(r.plan_id, r.day): (r.date, r.weekday, r.weekday_name, r.week_row) for r in q.month_grid(spark, month).collect()}
+    assert len(grid) == 28 + 31
+    assert grid[1, 1] == (FEBRUARY, 5, "Sábado", 0) and grid[1, 28] == (dt.date(2025, 2, 28), 4, "Viernes", 4)
+    people = {(r.worker, r.day): (r.status, r.store, r.shift_label) for r in q.worker_calendar(spark, month).collect()}
+    assert len(people) == 2 * 28
+    assert {k: v for k, v in people.items() if v != ("rest", None, None)} == dict.fromkeys(
+        [("A", 3), ("A", 4), ("C", 10)], ("worked", "S", "8 - 14"))
+    store = {r.day: (r.marker, [tuple(x) for x in r.staff]) for r in q.store_calendar(spark, month).collect()}
+    assert len(store) == 28 and [store[d] for d in (3, 4, 5, 6)] == [
+        (None, [("A", "8 - 14")]), ("holiday", [("A", "8 - 14")]), ("maintenance", []), (None, [])]
+
+
+def test_productivity_by_country(spark, month):
+    (found,) = q.productivity_quantiles(spark, month).collect()
+    assert (found.country, found.n) == ("XA", 2)
+    assert (found.p50, found.p90) == pytest.approx((100 * 6 / 184, 100 * 12 / 184), abs=0.01)
+
+
+def test_roster_merge_and_refresh_take_rows_in_any_split(spark, month, tmp_path):
+    inputs = Inputs.read(spark, month)
+    plans, all_rows = inputs.plans(), inputs.roster_assignments
+    cap = capacity.worker_capacity(inputs.staff_roster, plans)
+    table, state = str(tmp_path / "roster"), str(tmp_path / "state")
+    for part in (all_rows.where("assignment_id = 2"), all_rows, all_rows):
+        jobs.merge_roster_rows(spark, part, plans, table)
+        refresh.refresh_reports(spark, part, cap, plans, state)
+    assert rows(jobs.read_roster_table(spark, table)) == rows(all_rows.distinct())
+    report = q.worker_report(spark, month)
+    assert rows(refresh.current_report(spark, state).select(report.columns)) == rows(report)
+
+
 def test_shifts_as_json(spark, month):
     found = {r.worker: json.loads(r.records) for r in jobs.json_export(spark, month).collect()}
     assert [r["day"] for r in found["A"]] == [3, 4] and [r["store"] for r in found["C"]] == ["S"]
