@@ -24,7 +24,7 @@ WORD_CELLS = 1 << 20
 PAIR_CELLS = 1 << 21
 PAGE = 512
 LEAST_COUNT = 5
-"""Words seen less often in the background share one entry of the vocabulary."""
+"""Words seen less often in the background, beyond what an average cell holds, share one entry of the vocabulary."""
 WEIGHT = 100.0
 """Weight of the one-word model in each two-word probability, in counts."""
 TASKS_PER_GROUP = 1000
@@ -94,7 +94,11 @@ def count(texts: DataFrame, known: np.ndarray | None = None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Smoothed two-word model over hashed cells."""
+    """Smoothed two-word model over hashed cells.
+
+    Pairs that share a cell add to each other's counts, the more the larger the corpus. So each
+    cell is lowered by what the other pairs put into a cell on average.
+    """
 
     words: np.ndarray
     pairs: np.ndarray
@@ -104,9 +108,10 @@ class Model:
     def of(cls, counts: np.ndarray, known: np.ndarray, total: int) -> Model:
         """From counts, scaled to ``total`` words."""
         counts = counts * (total / max(counts[:WORD_CELLS].sum(), 1))
-        words = counts[:WORD_CELLS]
+        words, pairs = counts[:WORD_CELLS], counts[WORD_CELLS:]
         size = int(known.sum()) + 1
-        return cls(words.astype(np.float32), counts[WORD_CELLS:].astype(np.float32),
+        pairs = np.maximum(pairs - (pairs.sum() - pairs) / (PAIR_CELLS - 1), 0)
+        return cls(words.astype(np.float32), pairs.astype(np.float32),
                    ((words + 1) / (words.sum() + size)).astype(np.float32))
 
     def losses(self, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -126,7 +131,8 @@ def scored(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFra
     ``target`` and ``background`` are tables with a ``text`` column. Null and empty texts
     have no words and a loss and difference of 0. With an empty target every difference is 0.
     """
-    known = count(background) >= LEAST_COUNT
+    seen = count(background)
+    known = seen >= LEAST_COUNT + seen.sum() / WORD_CELLS
     known[0] = False
     counts = count(target, known), count(background, known)
     total = counts[0][:WORD_CELLS].sum()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,24 @@ def test_language_model_prefers_its_target(spark):
     by_id = {r.doc_id: r.difference for r in rows if r.doc_id is not None}
     assert len(rows) == len(ODD) + 2 and by_id[30] < 0 < by_id[31] and by_id[1] == by_id[2] == 0
     assert {r.difference for r in lm_score.scored(docs, target.limit(0), target).collect()} == {0.0}
+
+
+def test_language_model_tells_good_documents_apart(spark, mid_dir):
+    """A good document should score lower than a bad one, also when neither was target text."""
+    docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
+    found = lm_score.scored(docs, docs.where("quality = 1 AND doc_id % 2 = 0"), docs)
+    rows = found.join(docs.select("doc_id", "quality"), "doc_id").where("doc_id % 2 = 1").collect()
+    good, bad = ([r.difference for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(g < b for g in good for b in bad) >= 0.97 * len(good) * len(bad) > 0
+
+
+def test_collisions_do_not_hide_counts(monkeypatch):
+    """With far more pairs than cells, a pair that is never seen gets almost no count."""
+    monkeypatch.setattr(lm_score, "PAIR_CELLS", 64)
+    cells = np.random.default_rng(1).integers(0, 64, 100_000)
+    cells = np.append(cells, np.full(5_000, 7))
+    counts = np.concatenate([np.zeros(lm_score.WORD_CELLS), np.bincount(cells, minlength=64)])
+    counts[1] = len(cells)
+    pairs = lm_score.Model.of(counts, np.zeros(lm_score.WORD_CELLS, bool), len(cells)).pairs
+    assert pairs[7] == pytest.approx(5_000, rel=0.05) and np.delete(pairs, 7).max() < 100
