@@ -131,3 +131,17 @@ def accepted(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD)
             yield batch.filter(pa.array(score(batch.column("text"), shared.value) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def judged(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """All rows of ``docs`` with their ``doc_id`` and ``text``, and whether they are ``accepted``."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(score(batch.column("text"), shared.value) >= threshold)],
+                names=["doc_id", "text", "accepted"])
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, "doc_id long, text string, accepted boolean"))

@@ -89,6 +89,7 @@ def good_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels cover a part of the corpus, so the quality classifier says which documents are
     good. That also spares a join, which would shuffle the text of all documents.
     """
-    documents = _table(spark, data_dir, "documents")
-    good = quality.accepted(documents.select("text"), quality_weights(spark, data_dir))
-    return lm_score.scored(documents, good, documents)
+    documents = quality.judged(_table(spark, data_dir, "documents"), quality_weights(spark, data_dir))
+    every = lm_score.BACKGROUND + lm_score.WANTED
+    return lm_score.compared(documents.select(
+        "doc_id", "text", F.when(F.col("accepted"), every + lm_score.TARGET).otherwise(every).alias("uses")))

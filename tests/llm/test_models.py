@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,12 +75,12 @@ def test_language_model_tells_good_documents_apart(spark, mid_dir):
     assert sum(g < b for g in good for b in bad) >= 0.97 * len(good) * len(bad) > 0
 
 
-def test_collisions_do_not_hide_counts(monkeypatch):
-    """With far more pairs than cells, a pair that is never seen gets almost no count."""
-    monkeypatch.setattr(lm_score, "PAIR_CELLS", 64)
-    cells = np.random.default_rng(1).integers(0, 64, 100_000)
-    cells = np.append(cells, np.full(5_000, 7))
-    counts = np.concatenate([np.zeros(lm_score.WORD_CELLS), np.bincount(cells, minlength=64)])
-    counts[1] = len(cells)
-    pairs = lm_score.Model.of(counts, np.zeros(lm_score.WORD_CELLS, bool), len(cells)).pairs
-    assert pairs[7] == pytest.approx(5_000, rel=0.05) and np.delete(pairs, 7).max() < 100
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    """A word seen five times keeps its own counts beside 600,000 other words."""
+    rare = [(i, "rare pair") for i in range(5)]
+    others = [(i, " ".join(f"w{n}" for n in range(i * 10_000, (i + 1) * 10_000))) for i in range(60)]
+    target = documents(spark, rare)
+    row = lm_score.scored(documents(spark, rare[:1]), target, documents(spark, rare + others)).first()
+    single, weight = (5 + 1) / (10 + 3), lm_score.WEIGHT
+    expected = -(math.log2(single) + math.log2((5 + weight * single) / (5 + weight))) / 2
+    assert row.target_loss == pytest.approx(expected, rel=1e-5) and row.difference < 0
