@@ -21,6 +21,8 @@ from shiftwise.session import run_dir
 SEED_WORDS = 5
 COVERAGE = 0.5
 """A document holds an item when tiles cover at least this share of the item's words."""
+LONG_RUN = 50
+"""It also holds an item when one tile has at least so many words, however long the item is."""
 BITMAP_BITS = 26
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -94,12 +96,15 @@ def _sequences(kept: np.ndarray | None = None):
 
 def _covered(batches):
     for batch in batches:
-        found = []
+        found, longest = [], []
         for text, item in zip(batch.column("text_words"), batch.column("item_words"), strict=True):
             item = np.frombuffer(item.as_py(), np.uint64)
-            found.append(sum(t[2] for t in tiles(np.frombuffer(text.as_py(), np.uint64), item)) / len(item))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.float64())],
-                                         names=["doc_id", "item_id", "coverage"])
+            sizes = [t[2] for t in tiles(np.frombuffer(text.as_py(), np.uint64), item)]
+            found.append(sum(sizes) / len(item))
+            longest.append(max(sizes, default=0))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.float64()),
+                                          pa.array(longest, pa.int64())],
+                                         names=["doc_id", "item_id", "coverage", "longest"])
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
@@ -114,7 +119,9 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, coverage`` of every document and item that share a seed.
+    """``doc_id, item_id, coverage, longest`` of every document and item that share a seed.
+
+    ``coverage`` is the share of the item's words under tiles, ``longest`` the words of the longest tile.
 
     Null texts hold nothing, and items of fewer than five words are never found. Rows
     without an id are left out; rows that repeat an id are each compared.
@@ -139,10 +146,22 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (pairs.join(texts.select("row", F.col("id").alias("doc_id"), F.col("words").alias("text_words"))
                        .dropDuplicates(["row"]), "row")
             .join(items.select("item", F.col("id").alias("item_id"), F.col("words").alias("item_words")), "item")
-            .mapInArrow(_covered, "doc_id long, item_id long, coverage double"))
+            .mapInArrow(_covered, "doc_id long, item_id long, coverage double, longest long"))
+
+
+def document_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
+                     long_run: int = LONG_RUN) -> DataFrame:
+    """``doc_id, coverage, item_ids`` of every document that shares a seed with the benchmark.
+
+    ``coverage`` is the best of all items, and ``item_ids`` are those that the document holds, if any.
+    """
+    held = (F.col("coverage") >= coverage) | (F.col("longest") >= long_run)
+    return (benchmark_overlap(docs, benchmark).groupBy("doc_id")
+            .agg(F.max("coverage").alias("coverage"),
+                 F.sort_array(F.collect_set(F.when(held, F.col("item_id")))).alias("item_ids")))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``doc_id, coverage, item_ids`` of the documents that hold a benchmark item, best coverage first."""
-    return (benchmark_overlap(docs, benchmark).where(F.col("coverage") >= coverage).groupBy("doc_id")
-            .agg(F.max("coverage").alias("coverage"), F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
+                 long_run: int = LONG_RUN) -> DataFrame:
+    """The rows of :func:`document_overlap` whose documents hold a benchmark item."""
+    return document_overlap(docs, benchmark, coverage, long_run).where(F.size("item_ids") > 0)

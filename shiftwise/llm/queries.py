@@ -60,11 +60,11 @@ def quality_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document, with the benchmark items that it holds."""
+    """Every document, with the benchmark items that it holds and its best coverage of any item."""
     documents = _table(spark, data_dir, "documents")
-    found = decontaminate.contaminated(documents, _table(spark, data_dir, "benchmark"))
+    found = decontaminate.document_overlap(documents, _table(spark, data_dir, "benchmark"))
     return documents.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", F.col("coverage").isNotNull().alias("contaminated"),
+        "doc_id", F.coalesce(F.size("item_ids") > 0, F.lit(False)).alias("contaminated"),
         F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
         F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"))
 

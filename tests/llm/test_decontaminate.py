@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftwise.llm import decontaminate
+from shiftwise.llm import decontaminate, queries
 from tests.llm.tables import ODD, documents, edited, prose
 
 
@@ -52,6 +52,17 @@ def test_moved_and_edited_passages_are_found(spark):
     assert found == {1: [1], 2: [1], 3: [1], 5: [1]}
 
 
+def test_long_runs_of_longer_items_are_found(spark, tmp_path):
+    item = prose(8, 400)
+    words = item.split()
+    texts = {1: f"{prose(1, 50)} {' '.join(words[100:290])} {prose(2, 50)}", 2: " ".join(words[:40]), 3: "nothing shared"}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {r.doc_id: r for r in queries.contaminated_documents(spark, str(tmp_path)).collect()}
+    assert {i: (r.contaminated, r.item_ids) for i, r in rows.items()} == {1: (True, [1]), 2: (False, []), 3: (False, [])}
+    assert rows[1].coverage >= 190 / 400 and 0.1 <= rows[2].coverage < 0.5 and rows[3].coverage == 0
+
+
 def test_odd_rows_and_empty_tables(spark):
     items = spark.createDataFrame([(1, "word " * 20), (1, "word " * 20)], "item_id long, text string")
     assert [r.doc_id for r in decontaminate.contaminated(documents(spark, ODD), items).collect()] == [10]
