@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 400
 """About so many documents of each language are sampled for its dictionary."""
 SAMPLE_CHARS = 300
-"""Each gives so many characters from its start."""
+"""Each gives so many characters, from a place anywhere in its text."""
 BLOCK_BYTES = 2048
 LEVEL = 6
 MARGIN = 0.01
@@ -35,8 +35,9 @@ PREDICTED = "doc_id long, lang string, nearest string, score double"
 def dictionaries(examples: DataFrame) -> dict[str, bytes]:
     """Raw dictionary content by language from ``examples (doc_id, text, lang)``.
 
-    Rows without a language or text are left out. The sample follows a hash of the id, so it
-    is the same on every run, and its size depends on the number of languages alone.
+    Rows without a language or text are left out. The sample and the place of each excerpt follow
+    hashes of the id, so they are the same on every run, and the size depends on the number of
+    languages alone. Headers and licences weigh no more than their share of the text.
     """
     examples = examples.where("lang IS NOT NULL AND trim(text) <> ''")
     counts = examples.groupBy("lang").count()
@@ -44,7 +45,9 @@ def dictionaries(examples: DataFrame) -> dict[str, bytes]:
                             for x in (row["lang"], min(1.0, SAMPLE_DOCS / row["count"]))] or [F.lit(""), F.lit(0.0)])
     chosen = examples.where(
         F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53) <= F.element_at(shares, F.col("lang")))
-    rows = chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("place"))
+    starts = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), starts) + 1).cast("int")
+    rows = chosen.select("lang", F.substring("text", start, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("place"))
     found: dict[str, list[str]] = {}
     for row in rows.orderBy("lang", "place", "text").collect():
         found.setdefault(row["lang"], []).append(row["text"])

@@ -34,6 +34,13 @@ def test_language_of_documents_held_out_from_dictionaries(spark, mid_dir):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows) > 0
 
 
+def test_language_dictionaries_learn_more_than_openings(spark):
+    """Texts that open with a long notice in other words still teach their own."""
+    docs = documents(spark, {i: "notice " * 60 + prose(i, 600) for i in range(50)})
+    learned = language.dictionaries(docs)["en"].decode().split()
+    assert learned.count("notice") < 0.5 * len(learned)
+
+
 def test_language_of_odd_rows(spark):
     content = {"aa": prose(1, 500).encode(), "bb": "zyx wvu qpo jjj kkk".encode() * 20}
     rows = language.predicted(documents(spark, [*ODD, (20, "123 !?"), (21, prose(2, 60))]), content).collect()
