@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import decontaminate, language, lm_score, pieces, quality, shards
+from shiftwise.llm import decontaminate, filter_audit, language, lm_score, mixture, pieces, quality, shards
 from shiftwise.llm.exact_dedup import duplicate_groups
 from shiftwise.llm.near_dedup import near_duplicates
 from shiftwise.session import run_dir
@@ -93,3 +93,27 @@ def good_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     every = lm_score.BACKGROUND + lm_score.WANTED
     return lm_score.compared(documents.select(
         "doc_id", "text", F.when(F.col("accepted"), every + lm_score.TARGET).otherwise(every).alias("uses")))
+
+
+COMMON_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "repeated",
+}
+"""When a document fails: too short, too repetitive, too many capitals, markup symbols, or a copy."""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the common filters removes from every language, in every order of the filters."""
+    rows = filter_audit.measured(_table(spark, data_dir, "documents"), part="lang")
+    return filter_audit.interactions(rows, _table(spark, data_dir, "labels"), COMMON_FILTERS).select(
+        "part", "filter_order", F.col("step").cast("int").alias("step"), "kept", "removed", "redundant",
+        "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mixture.mixed(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "epochs", "part")
