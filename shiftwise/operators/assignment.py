@@ -39,12 +39,24 @@ ROUNDS = 12
 """Open seats of a plan with several shards are dealt out so many times at most."""
 
 SEATS = ("plan_id long, n_shards int, template_seq int, code_seq int, day int, seat_no int, store string, "
-         "length long, worker_seq int")
+         "length long, worker_seq int, problem string")
 
 
 def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
-    """The seats of one shard with the workers found for them."""
+    """The seats of one shard with the workers found for them.
+
+    An error of the search must not end the run for all other plans. Its message goes into
+    ``problem``, and the seats stay as they were.
+    """
     seats = seats.sort_values(["template_seq", "code_seq", "day", "seat_no"])
+    try:
+        seats["worker_seq"] = pd.array(_found_workers(seats, workers), "Int32")
+    except Exception as error:
+        seats["problem"] = f"{type(error).__name__}: {error}"
+    return seats[[field.split()[0] for field in SEATS.split(", ")]]
+
+
+def _found_workers(seats: pd.DataFrame, workers: pd.DataFrame) -> list[int | None]:
     places = [Seat(slot=(r.template_seq, r.code_seq, r.day), day=r.day, store=r.store, length=r.length,
                    worker=None if pd.isna(r.worker_seq) else int(r.worker_seq))
               for r in seats.itertuples(index=False)]
@@ -54,8 +66,7 @@ def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
               for r in workers.sort_values("worker_seq").itertuples(index=False)]
     search = fill_seats if seats["worker_seq"].isna().all() else repair_seats
     search(places, people, steps=SEARCH_STEPS)
-    seats["worker_seq"] = pd.array([s.worker for s in places], "Int32")
-    return seats[[field.split()[0] for field in SEATS.split(", ")]]
+    return [s.worker for s in places]
 
 
 def invalid_plans(shift_patterns: DataFrame, staff_roster: DataFrame) -> DataFrame:
@@ -92,7 +103,8 @@ def _open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
             .join(status.where("pre_status IS NULL").select("plan_id", "n_shards"), "plan_id")
             .select("plan_id", "n_shards", "template_seq", "code_seq", "day",
                     F.explode(F.sequence(F.lit(0), F.col("headcount") - 1)).alias("seat_no"), "store",
-                    length.alias("length"), F.lit(None).cast("int").alias("worker_seq")))
+                    length.alias("length"), F.lit(None).cast("int").alias("worker_seq"),
+                    F.lit(None).cast("string").alias("problem")))
 
 
 def _search_round(seats: DataFrame, workers: DataFrame, number: int) -> DataFrame:

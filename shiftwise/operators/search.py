@@ -203,3 +203,22 @@ def repair_seats(seats: list[Seat], workers: list[Worker], steps: int = 2_000_00
     budget = Budget(steps)
     left = [not _repair(seat, workers, budget) for seat in seats if seat.worker is None]
     return not any(left)
+
+
+def take_open_seats(seats: list[Seat], workers: list[Worker]) -> None:
+    """Let workers take open seats until no worker could take another one.
+
+    Seats that have a worker keep them. Each open seat goes to the worker with most time
+    left, managers first. Taking a seat never frees anyone, so one pass is enough.
+    """
+    by_seq = {w.seq: w for w in workers}
+    for w in workers:
+        w.left, w.busy = w.capacity, {}
+    for seat in seats:
+        if seat.worker is not None:
+            _take(by_seq[seat.worker], seat)
+    for seat in seats:
+        if seat.worker is None:
+            able = [w for w in workers if w.left >= seat.length and _eligible(w, seat)]
+            if able:
+                _take(max(able, key=lambda w: (w.home is not None, w.left, -w.seq)), seat)

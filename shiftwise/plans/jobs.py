@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftwise.operators import assignment as asg
-from shiftwise.operators import audit, calendars, capacity, demand, reporting, views, workforce
+from shiftwise.operators import audit, calendars, capacity, demand, lean, repair, reporting, views, workforce
 from shiftwise.plans.stores import commit, committed, new_unit_id, read_or_empty, stored_once, table_exists
 from shiftwise.session import run_dir
 from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.csv_files import read_table, write_table
 from shiftwise.sources.json_files import json_export as roster_json, ordered_records
 from shiftwise.sources.settings import store_policies
-from shiftwise.sources.tables import distinct_plans
+from shiftwise.sources.tables import ROSTER_ASSIGNMENTS, distinct_plans
 
-PLANS_PER_BATCH = 100_000
+BATCHES, LEAST_BATCH = 8, 250
+"""A run has so many batches, and fewer when they would hold fewer plans than this. A stop loses one batch."""
 FILES_PER_BATCH = 16
 
 
@@ -286,6 +287,7 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()), T.StructField("plan_id", T.LongType()),
     T.StructField("status", T.StringType()), T.StructField("n_seat_rows", T.LongType()),
+    T.StructField("problem", T.StringType()),
 ])
 
 
@@ -317,31 +319,35 @@ def _batched_inputs(todo: DataFrame, n_batches: int, folder: str,
 
 def run_assignment(spark: SparkSession, plans: DataFrame, slots: DataFrame, cap: DataFrame,
                    shift_patterns: DataFrame, staff_roster: DataFrame, out_dir: str,
-                   plans_per_batch: int = PLANS_PER_BATCH) -> DataFrame:
+                   plans_per_batch: int | None = None) -> DataFrame:
     """Assign shifts for every plan, in committed batches; resumable.
 
     Writes ``assignments`` (published layout, one folder per batch), ``status``
     and ``commits``. Plans committed by an earlier run with the same ``out_dir``
-    are skipped. A plan whose search fails or runs out of budget gets its own
-    status and does not stop the others. Returns one row per plan.
+    are skipped. A plan whose search fails or runs out of budget is UNKNOWN and does not stop
+    the others; ``status`` keeps the message of the error. Returns one row per plan.
     """
     commits_path, status_path = f"{out_dir}/commits", f"{out_dir}/status"
     done = committed(spark, commits_path).select("plan_id")
     todo = plans.select("plan_id").join(done, "plan_id", "left_anti")
     n_todo = todo.count()
-    n_batches = math.ceil(n_todo / plans_per_batch)
+    n_batches = math.ceil(n_todo / (plans_per_batch or max(LEAST_BATCH, math.ceil(n_todo / BATCHES))))
     unit_inputs = _batched_inputs(todo, n_batches, run_dir(spark, "assignment-inputs"),
                                   [plans, slots, cap, shift_patterns, staff_roster]) if n_todo else None
     for b in range(n_batches):
         unit = new_unit_id()
         bp, bs, bc, bt, br = unit_inputs(b)
-        assigned = asg.assign_shifts(bp, bs, bc, bt, br)
         unit_dir = f"{out_dir}/runs/{unit}"
-        assigned.write.mode("errorifexists").parquet(f"{unit_dir}/seats")
+        asg.plan_status(bp, bs, bc, bt, br).write.mode("errorifexists").parquet(f"{unit_dir}/known")
+        known = spark.read.parquet(f"{unit_dir}/known")
+        searched = asg.search_seats(known, bs, bc)
+        asg.combine_status(known, searched).write.mode("errorifexists").parquet(f"{unit_dir}/seats")
         stored = spark.read.parquet(f"{unit_dir}/seats")
         (published_layout(stored, bs, bc)
          .write.mode("errorifexists").parquet(f"{out_dir}/assignments/unit={unit}"))
-        (asg.statuses(stored).select(F.lit(unit).alias("unit"), "plan_id", "status", "n_seat_rows")
+        problems = searched.where("problem IS NOT NULL").groupBy("plan_id").agg(F.min("problem").alias("problem"))
+        (asg.statuses(stored).join(problems, "plan_id", "left")
+         .select(F.lit(unit).alias("unit"), "plan_id", "status", "n_seat_rows", "problem")
          .write.mode("append").parquet(status_path))
         commit(spark, commits_path, unit, stored.select("plan_id").distinct())
     status = read_or_empty(spark, status_path, STATUS_SCHEMA)
@@ -352,8 +358,10 @@ def run_assignment(spark: SparkSession, plans: DataFrame, slots: DataFrame, cap:
 
 def read_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
     """Committed assignments of :func:`run_assignment`, in the published layout."""
-    rows = spark.read.parquet(f"{out_dir}/assignments")
     good = committed(spark, f"{out_dir}/commits")
+    if good.isEmpty():
+        return spark.createDataFrame([], ROSTER_ASSIGNMENTS)
+    rows = spark.read.parquet(f"{out_dir}/assignments")
     return rows.join(good, ["unit", "plan_id"], "left_semi").drop("unit")
 
 
@@ -380,10 +388,53 @@ def workforce_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/summary")
 
 
+def run_roster_repair(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
+    """Correct every published roster; store it, the dropped rows and the seats still open."""
+    plans = inputs.plans()
+    demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar).write.parquet(f"{out_dir}/slots")
+    slots = spark.read.parquet(f"{out_dir}/slots")
+    tables = repair.repaired_roster(
+        published_roster(inputs.roster_assignments), plans, slots, capacity.worker_capacity(inputs.staff_roster, plans),
+        inputs.shift_patterns, inputs.staff_roster)
+    for name, table in zip(("corrected_roster", "dropped_rows", "open_seats"), tables, strict=True):
+        table.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/corrected_roster")
+
+
+def roster_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the sound rows of every published roster, drop the others and fill open seats with free staff."""
+    return run_roster_repair(spark, Inputs.read(spark, data_dir), run_dir(spark, "roster-repair-job"))
+
+
+def run_lean_roster(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
+    """Roster every plan with as few floaters as possible beyond its minimum workforce.
+
+    Stores the final workforce, the roster in the published layout and one status row per plan.
+    """
+    plans = inputs.plans()
+    cap = capacity.worker_capacity(inputs.staff_roster, plans)
+    demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar).write.parquet(f"{out_dir}/slots")
+    slots = spark.read.parquet(f"{out_dir}/slots")
+    candidates = workforce.workforce_candidates(slots, cap)
+    calls = lean.call_order(candidates, workforce.minimum_workforce(candidates))
+    status, seats, staff = lean.lean_roster(plans, slots, cap, inputs.shift_patterns, inputs.staff_roster, calls)
+    for name, table in (("status", status), ("seats", seats), ("workforce", staff)):
+        table.write.parquet(f"{out_dir}/{name}")
+    status, seats = (spark.read.parquet(f"{out_dir}/{name}") for name in ("status", "seats"))
+    published_layout(seats, slots, cap).write.parquet(f"{out_dir}/roster")
+    return (status.join(seats, "plan_id", "left")
+            .select("plan_id", "status", "n_added", "template_seq", "code_seq", "day", "worker_seq"))
+
+
+def lean_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster every plan with its minimum workforce, calling in further floaters only where needed."""
+    return run_lean_roster(spark, Inputs.read(spark, data_dir), run_dir(spark, "lean-roster-job"))
+
+
 # --- the monthly run ------------------------------------------------------------------------
 
 def run_month(spark: SparkSession, data_dir: str, out_dir: str,
-              plans_per_batch: int = PLANS_PER_BATCH) -> DataFrame:
+              plans_per_batch: int | None = None) -> DataFrame:
     """The whole monthly run for every plan: inputs to slots, capacity, assignment
     and reports, with one status row per plan.
 
@@ -395,7 +446,7 @@ def run_month(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def run_month_inputs(spark: SparkSession, inputs: Inputs, out_dir: str,
-                     plans_per_batch: int = PLANS_PER_BATCH) -> DataFrame:
+                     plans_per_batch: int | None = None) -> DataFrame:
     """As :func:`run_month`, from input tables that are already at hand."""
     plans = inputs.plans()
 

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from shiftwise.session import build_session
+from tests.small_month import TABLES, write_tables
 
 
 def data_root() -> str:
@@ -38,3 +39,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def month(spark, tmp_path_factory):
+    """Folder with the tables of the small month."""
+    return write_tables(spark, TABLES, str(tmp_path_factory.mktemp("month")))
