@@ -19,7 +19,7 @@ from shiftwise.session import run_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-STRETCH_ROWS = 50_000
+STRETCH_ROWS = 5_000
 """Documents that are sorted together, on average."""
 
 _WORD = r"[^\x20\x09-\x0D]+"
