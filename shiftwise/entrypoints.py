@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators import assignment as asg
-from shiftwise.operators import audit, calendars, capacity, demand, matching, reporting, rollups, views, workforce
+from shiftwise.operators import (
+    audit, calendars, capacity, demand, matching, outlook, reporting, rollups, views, workforce,
+)
 from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.settings import plan_config as flatten_settings
 
@@ -163,6 +165,11 @@ def leave_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.leave_conflicts(p.inputs.staff_roster, p.plans)
 
 
+def year_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return outlook.year_outlook(p.plans, p.inputs.shift_patterns, p.inputs.holiday_calendar, p.inputs.staff_roster)
+
+
 # --- eligibility, matching and assignment --------------------------------------
 
 def eligible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +181,11 @@ def daily_seat_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return Planning(spark, data_dir).matching
 
 
+def absence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return matching.absence_risk(p.slots, p.inputs.staff_roster)
+
+
 def feasibility_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Planning(spark, data_dir)
     return matching.feasibility_precheck(p.plans, p.slots, p.capacity, p.matching)
@@ -281,6 +293,11 @@ def open_hours_uncovered(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.open_hours_uncovered(Planning(spark, data_dir).slots)
 
 
+def understaffed_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return audit.understaffed_spans(p.slots, p.roster)
+
+
 def late_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Planning(spark, data_dir)
     return audit.late_roster_rows(p.roster, p.plans)

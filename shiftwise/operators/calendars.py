@@ -76,8 +76,12 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
     ``FE`` when the store opens on holidays and the date is a holiday; none on a
     maintenance day; otherwise the weekday code. Dates with no code are dropped.
     """
-    stores = plan_stores(plans, shift_patterns)
-    dated = stores.select("plan_id", "store", "country", "holidays_available", "maintenance_days",
+    return effective_codes(plan_stores(plans, shift_patterns), holiday_calendar).drop("month_start")
+
+
+def effective_codes(stores: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
+    """As :func:`store_day_codes`, for rows of :func:`plan_stores`, of which a store may have one a month."""
+    dated = stores.select("month_start", "plan_id", "store", "country", "holidays_available", "maintenance_days",
                           F.explode(month_dates("month_start")).alias("date"))
     hol = broadcast_if_small(holidays(holiday_calendar).withColumn("is_holiday", F.lit(True)), source=holiday_calendar)
     dated = (dated.join(hol, ["country", "date"], "left")
@@ -87,7 +91,7 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
     code = (F.when(F.col("holidays_available") & F.col("is_holiday"), F.lit(HOLIDAY_CODE))
             .when(F.col("is_maintenance"), F.lit(None).cast("string"))
             .otherwise(weekday_code("date")))
-    return dated.select("plan_id", "store", "date", F.col("day").cast("int").alias("day"),
+    return dated.select("plan_id", "store", "month_start", "date", F.col("day").cast("int").alias("day"),
                         code.alias("day_code")).where(F.col("day_code").isNotNull())
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import leave_array, leave_is_malformed
@@ -39,16 +39,20 @@ def malformed_leave(staff_roster: DataFrame) -> DataFrame:
             .where(F.size("bad_columns") > 0))
 
 
+def contracted_hours() -> Column:
+    """Monthly hours from ``days_in_month`` and ``weekly_hours``; see :func:`monthly_hours`."""
+    weeks = F.round(F.col("days_in_month") / F.lit(7.0), 2)
+    return F.bround(F.col("weekly_hours").cast("double") * weeks, 0).cast("long")
+
+
 def monthly_hours(plans: DataFrame) -> DataFrame:
     """Monthly contracted hours per plan.
 
     ``weeks = round(days_in_month / 7, 2)``; ``monthly_hours`` is ``weekly_hours *
     weeks`` rounded half to even, in double precision (46 h over 31 days gives 204).
     """
-    weeks = F.round(F.col("days_in_month") / F.lit(7.0), 2)
-    hours = F.bround(F.col("weekly_hours").cast("double") * weeks, 0).cast("long")
     return plans.select("plan_id", F.col("days_in_month").cast("int").alias("days_in_month"),
-                        "weekly_hours", hours.alias("monthly_hours"))
+                        "weekly_hours", contracted_hours().alias("monthly_hours"))
 
 
 def overtime_allowance(capacity: DataFrame, threshold: int = OVERTIME_THRESHOLD,

@@ -75,31 +75,64 @@ def _free_counts(staff_roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sizes, away
 
 
-def daily_seat_matching(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
-    """Per plan and day with slots: seats, free workers and the largest feasible fill.
-
-    Ignores monthly hours; see the module docstring for the formula.
-    """
+def _store_days(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Per plan, store and day with slots: seats, managers free (``m``) and seats they fill."""
     sizes, away = _free_counts(staff_roster)
     seats = slots.groupBy("plan_id", "day", "store").agg(F.sum("headcount").cast("long").alias("seats"))
     mgr_sizes = sizes.where(F.col("home_store").isNotNull()).withColumnRenamed("home_store", "store")
     mgr_away = away.where(F.col("home_store").isNotNull()).withColumnRenamed("home_store", "store")
-    per_store = (seats.join(mgr_sizes, ["plan_id", "store"], "left")
-                 .join(mgr_away, ["plan_id", "store", "day"], "left")
-                 .withColumn("m", F.coalesce("n_total", F.lit(0)) - F.coalesce("n_away", F.lit(0)))
-                 .withColumn("by_managers", F.least("seats", "m")))
-    per_day = per_store.groupBy("plan_id", "day").agg(
+    return (seats.join(mgr_sizes, ["plan_id", "store"], "left")
+            .join(mgr_away, ["plan_id", "store", "day"], "left")
+            .withColumn("m", F.coalesce("n_total", F.lit(0)) - F.coalesce("n_away", F.lit(0)))
+            .withColumn("by_managers", F.least("seats", "m")))
+
+
+def _days(store_days: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Per plan and day with slots: seats, seats left by managers (``residual``) and floaters free (``f``)."""
+    sizes, away = _free_counts(staff_roster)
+    per_day = store_days.groupBy("plan_id", "day").agg(
         F.sum("seats").cast("long").alias("n_seats"),
         F.sum("m").alias("n_managers_free"),
         F.sum("by_managers").alias("by_managers"),
         F.sum(F.col("seats") - F.col("by_managers")).alias("residual"))
     fl_sizes = sizes.where(F.col("home_store").isNull()).select("plan_id", F.col("n_total").alias("n_floaters"))
     fl_away = away.where(F.col("home_store").isNull()).select("plan_id", "day", F.col("n_away").alias("fl_away"))
-    df = (per_day.join(fl_sizes, "plan_id", "left").join(fl_away, ["plan_id", "day"], "left")
-          .withColumn("f", F.coalesce("n_floaters", F.lit(0)) - F.coalesce("fl_away", F.lit(0))))
-    return df.select("plan_id", F.col("day").cast("int").alias("day"), "n_seats",
-                     (F.col("n_managers_free") + F.col("f")).cast("long").alias("n_free_workers"),
-                     (F.col("by_managers") + F.least("f", "residual")).cast("long").alias("max_filled"))
+    return (per_day.join(fl_sizes, "plan_id", "left").join(fl_away, ["plan_id", "day"], "left")
+            .withColumn("f", F.coalesce("n_floaters", F.lit(0)) - F.coalesce("fl_away", F.lit(0)))
+            .withColumn("max_filled", (F.col("by_managers") + F.least("f", "residual")).cast("long")))
+
+
+def daily_seat_matching(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Per plan and day with slots: seats, free workers and the largest feasible fill.
+
+    Ignores monthly hours; see the module docstring for the formula.
+    """
+    return _days(_store_days(slots, staff_roster), staff_roster).select(
+        "plan_id", F.col("day").cast("int").alias("day"), "n_seats",
+        (F.col("n_managers_free") + F.col("f")).cast("long").alias("n_free_workers"), "max_filled")
+
+
+def absence_risk(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Workers whose absence on a day would leave one more seat that nobody can fill.
+
+    While there are more free floaters than seats that managers leave, anybody can be
+    replaced. On other days every free floater is needed, and so is every free manager of
+    a store that has no more free managers than seats. Monthly hours are ignored.
+    """
+    store_days = _store_days(slots, staff_roster)
+    tight = _days(store_days, staff_roster).where("f <= residual").select("plan_id", "day", "n_seats", "max_filled")
+    day = F.struct(F.col("day").cast("int").alias("day"), "n_seats", "max_filled")
+    needed = (store_days.where("m <= seats").select("plan_id", "store", "day").join(tight, ["plan_id", "day"])
+              .groupBy("plan_id", "store").agg(F.collect_list(day).alias("days"))
+              .unionByName(tight.groupBy("plan_id").agg(F.collect_list(day).alias("days"))
+                           .withColumn("store", F.lit(None).cast("string")))
+              .withColumnRenamed("plan_id", "of_plan"))
+    # One row for each store and plan meets the workers, so a plan with many workers is split without harm.
+    workers = roster_availability(staff_roster)
+    return (workers.join(needed, (F.col("plan_id") == F.col("of_plan")) & F.col("home_store").eqNullSafe(F.col("store")))
+            .select("plan_id", "worker_seq", "worker",
+                    F.inline(F.filter("days", lambda d: ~F.array_contains("unavailable", d["day"]))))
+            .select("plan_id", "day", "worker_seq", "worker", "n_seats", "max_filled"))
 
 
 def feasibility_precheck(plans: DataFrame, slots: DataFrame, capacity: DataFrame, matching: DataFrame) -> DataFrame:
