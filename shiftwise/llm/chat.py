@@ -35,12 +35,15 @@ _ATTACHMENT = re.compile(r"<\|(?:image|audio|document)\|>")
 
 
 def escape(text: str) -> str:
-    """Text without any control string; :func:`unescape` gives the text back."""
-    return text.replace("\\", "\\\\").replace("<|", "<\\|")
+    """Text without any ``<``, so that no control string can come about, also where two texts meet.
+
+    :func:`unescape` gives the text back.
+    """
+    return text.replace("\\", "\\\\").replace("<", "\\l")
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(.)", r"\1", text)
+    return re.sub(r"\\([\\l])", lambda found: "<" if found[1] == "l" else found[1], text)
 
 
 @dataclass
@@ -100,8 +103,8 @@ def read_turn(formatted: str) -> tuple[str, str]:
 
 def text_turns(conversations: DataFrame) -> DataFrame:
     """Turns of one text part each, from plain ``conv_id, turn, role, text``."""
-    part = F.struct(F.lit("text").alias("kind"), F.coalesce("text", F.lit("")).alias("text"))
-    return conversations.select("conv_id", "turn", "role", F.from_json(F.to_json(F.array(part)), PARTS).alias("parts"))
+    part = F.struct(F.lit("text"), F.coalesce("text", F.lit("")), *[F.lit(None)] * 5)
+    return conversations.select("conv_id", "turn", "role", F.array(part).cast(PARTS).alias("parts"))
 
 
 def formatted(turns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.llm.words import LETTERS, hash_words, slices
@@ -118,10 +118,26 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return out
 
 
+def _telling_seeds(items: DataFrame, text_seeds: DataFrame) -> DataFrame:
+    """``item, seed`` without each item's commonest seeds, by which every document would meet every item.
+
+    Tiles over half of n words have n / 10 seeds at least, and a long run has
+    ``LONG_RUN - SEED_WORDS + 1``. Fewer are left out, so a document that holds an item still shares another
+    seed with it. Items that repeat a seed keep all of theirs.
+    """
+    spare = F.expr(f"IF(size(seeds) = n - {SEED_WORDS - 1}, "
+                   f"least(ceil(n * {COVERAGE} / {SEED_WORDS}) - 1, {LONG_RUN - SEED_WORDS}), 0)")
+    seeds = (items.withColumn("n", F.length("words") / 8).select("item", spare.alias("spare"), F.explode("seeds").alias("seed")))
+    common = seeds.select("seed").distinct().join(text_seeds, "seed").groupBy("seed").agg(F.count("*").alias("n_texts"))
+    nth = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_texts"), "seed"))
+    return seeds.join(common, "seed").withColumn("nth", nth).where("nth > spare").select("item", "seed")
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, longest`` of every document and item that share a seed.
 
     ``coverage`` is the share of the item's words under tiles, ``longest`` the words of the longest tile.
+    Documents that share only an item's commonest phrases are left out; see :func:`_telling_seeds`.
 
     Null texts hold nothing, and items of fewer than five words are never found. Rows
     without an id are left out; rows that repeat an id are each compared.
@@ -141,8 +157,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
      .mapInArrow(hits, schema).write.parquet(f"{folder}/documents"))
     texts = spark.read.parquet(f"{folder}/documents").withColumn("row", F.xxhash64("id", "words"))
-    pairs = (texts.select("row", F.explode("seeds").alias("seed")).join(item_seeds, "seed")
-             .select("row", "item").distinct())
+    text_seeds = texts.select("row", F.explode("seeds").alias("seed"))
+    pairs = text_seeds.join(_telling_seeds(items, text_seeds.select("seed")), "seed").select("row", "item").distinct()
     return (pairs.join(texts.select("row", F.col("id").alias("doc_id"), F.col("words").alias("text_words"))
                        .dropDuplicates(["row"]), "row")
             .join(items.select("item", F.col("id").alias("item_id"), F.col("words").alias("item_words")), "item")

@@ -2,7 +2,8 @@
 
 A target model and a background model, matched in order, smoothing, weight of evidence
 and vocabulary, give every word a loss; a document's score is the mean difference. Below 0 it reads
-more like the target text.
+more like the target text. A document's own words are taken out of the models that score it, so
+the score doesn't tell whether the document was itself target text.
 
 Both models count every word and every pair of neighbours of all of their documents, so
 the models grow with the corpus and no machine holds them whole. Documents are stored in
@@ -145,21 +146,37 @@ def _answers(table: pa.Table) -> np.ndarray:
     return np.stack([_joined([unpack(r[model]) for r in rows]) for model in ("target", "background")])
 
 
+def _own_counts(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each of the names of several documents, how often its own document has it."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, places, counts = np.unique(owner * (names.max(initial=0) + 1) + names, return_inverse=True, return_counts=True)
+    return counts[places]
+
+
 def _means(block: Block, words: np.ndarray, pairs: np.ndarray, vocabulary: dict, least: int) -> np.ndarray:
-    """Mean loss in bits of each document under both models; both are scaled to the target's number of words."""
+    """Mean loss in bits of each document under both models, as if neither had counted that document.
+
+    Both models are scaled to the target's number of words.
+    """
     known, full = words[1] >= least, block.sizes > 0
     _, pair_places, pair_sizes = block.pairs(known)
+    own = _own_counts(np.where(known, np.arange(len(known)), len(known))[block.places], block.sizes)
+    own_pairs = _own_counts(pair_places, pair_sizes)
     follows = np.ones(len(block.places), bool)
     follows[block.bounds[:-1][full]] = False
-    means, total = np.zeros((2, len(block.sizes))), vocabulary["target_words"]
-    for row, counts, pair_counts, model in zip(means, words, pairs, ("target", "background"), strict=True):
-        scale = total / max(vocabulary[f"{model}_words"], 1)
-        counts = np.where(known, counts, vocabulary[f"rare_{model}"]) * scale
-        single = ((counts + 1) / (vocabulary[f"{model}_words"] * scale + vocabulary["known"] + 1))[block.places]
+    target_left = vocabulary["target_words"] - block.sizes * (block.uses & TARGET > 0)
+    means = np.zeros((2, len(block.sizes)))
+    for row, counts, pair_counts, model, use in zip(means, words, pairs, ("target", "background"), (TARGET, BACKGROUND), strict=True):
+        counted = block.uses & use > 0
+        total, scale = (np.repeat(v, block.sizes) for v in (
+            target_left, target_left / np.maximum(vocabulary[f"{model}_words"] - block.sizes * counted, 1)))
+        counts = np.where(known, counts, vocabulary[f"rare_{model}"])[block.places]
+        counts = (counts - own * np.repeat(counted, block.sizes)) * scale
+        single = (counts + 1) / (total + vocabulary["known"] + 1)
         seen, both = np.zeros((2, len(block.places)))
-        seen[1:] = counts[block.places[:-1]]
+        seen[1:] = counts[:-1]
         seen[~follows] = 0
-        both[follows] = pair_counts[pair_places] * scale
+        both[follows] = (pair_counts[pair_places] - own_pairs * np.repeat(counted, pair_sizes)) * scale[follows]
         losses = -np.log2((both + WEIGHT * single) / (seen + WEIGHT))
         if full.any():
             row[full] = np.add.reduceat(losses, block.bounds[:-1][full]) / block.sizes[full]
@@ -167,7 +184,10 @@ def _means(block: Block, words: np.ndarray, pairs: np.ndarray, vocabulary: dict,
 
 
 def compared(texts: DataFrame) -> DataFrame:
-    """Scores as in :func:`scored` from one table ``doc_id, text, uses``, in which a document can have several uses."""
+    """Scores as in :func:`scored` from one table ``doc_id, text, uses``, in which a document can have several uses.
+
+    A row that is counted and scored is scored without its own counts. Its copies in other rows still count.
+    """
     spark, least = texts.sparkSession, LEAST_COUNT
     folder = run_dir(spark, "likeness")
     (texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("uses").cast("long").alias("uses"))

@@ -68,3 +68,13 @@ def test_odd_rows_and_empty_tables(spark):
     assert [r.doc_id for r in decontaminate.contaminated(documents(spark, ODD), items).collect()] == [10]
     assert decontaminate.contaminated(documents(spark, []), items).count() == 0
     assert decontaminate.contaminated(documents(spark, ODD), items.limit(0)).count() == 0
+
+
+def test_a_phrase_in_all_texts_pairs_no_text_with_every_item(spark):
+    """Every item and document opens with one phrase; one document holds half an item besides."""
+    phrase = "which of the following is"
+    passages = {i: f"{phrase} {prose(100 + i, 35)}" for i in range(30)}
+    items = spark.createDataFrame(list(passages.items()), "item_id long, text string")
+    texts = {i: f"{phrase} {prose(i, 40)}" for i in range(60)} | {70: " ".join(passages[3].split()[:20])}
+    rows = decontaminate.benchmark_overlap(documents(spark, texts), items).collect()
+    assert [(r.doc_id, r.item_id, r.coverage, r.longest) for r in rows] == [(70, 3, 0.5, 20)]

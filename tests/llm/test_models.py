@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import pairwise
+from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +94,45 @@ def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
     single, weight = (5 + 1) / (10 + 3), lm_score.WEIGHT
     expected = -(math.log2(single) + math.log2((5 + weight * single) / (5 + weight))) / 2
     assert row.target_loss == pytest.approx(expected, rel=1e-5) and row.difference < 0
+
+
+def test_scores_do_not_tell_which_documents_were_target_text(spark):
+    """All documents come from one distribution, and every second one is target text."""
+    every = lm_score.BACKGROUND + lm_score.WANTED
+    rows = documents(spark, {i: prose(i, 60) for i in range(400)}).withColumn(
+        "uses", F.when(F.col("doc_id") % 2 == 0, every + lm_score.TARGET).otherwise(every))
+    scores = {r.doc_id: r.difference for r in lm_score.compared(rows).collect()}
+    target, others = ([s for i, s in scores.items() if i % 2 == k] for k in (0, 1))
+    chance = math.sqrt((variance(target) + variance(others)) / 200)
+    assert abs(mean(target) - mean(others)) < 3 * chance and chance < 0.1
+
+
+def plain_losses(docs: dict, target: set, least: int) -> dict:
+    """Both losses of every document from counts over all other documents."""
+    words = {i: t.split() for i, t in docs.items()}
+    total = Counter(w for ws in words.values() for w in ws)
+    words = {i: [w if total[w] >= least else None for w in ws] for i, ws in words.items()}
+    known, out = sum(n >= least for n in total.values()), {}
+    for i, own in words.items():
+        target_size = sum(len(words[j]) for j in target if j != i)
+        losses = []
+        for model in (target, set(words)):
+            rest = [words[j] for j in model if j != i]
+            single, pairs = Counter(w for ws in rest for w in ws), Counter(p for ws in rest for p in pairwise(ws))
+            scale = target_size / max(sum(map(len, rest)), 1)
+            loss = 0.0
+            for before, word in zip([0, *own], own, strict=False):
+                alone = (single[word] * scale + 1) / (target_size + known + 1)
+                loss -= math.log2((pairs[before, word] * scale + lm_score.WEIGHT * alone) / (single[before] * scale + lm_score.WEIGHT))
+            losses.append(loss / len(own))
+        out[i] = losses
+    return out
+
+
+def test_losses_equal_plain_counts(spark):
+    texts = {i: prose(i % 17, 12 + i % 9) + (" only here" if i == 4 else "") for i in range(25)}
+    every = lm_score.BACKGROUND + lm_score.WANTED
+    rows = documents(spark, texts).withColumn("uses", F.when(F.col("doc_id") < 9, every + lm_score.TARGET).otherwise(every))
+    expected = plain_losses(texts, set(range(9)), lm_score.LEAST_COUNT)
+    for r in lm_score.compared(rows).collect():
+        assert [r.target_loss, r.background_loss] == pytest.approx(expected[r.doc_id], rel=1e-6)
