@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import assignment as asg
 from shiftwise.operators import (
-    audit, calendars, capacity, demand, matching, outlook, reporting, rollups, views, workforce,
+    audit, calendars, capacity, demand, matching, outlook, reporting, rollups, stand_ins, views,
+    workforce,
 )
 from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.settings import plan_config as flatten_settings
@@ -298,6 +299,11 @@ def understaffed_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.understaffed_spans(p.slots, p.roster)
 
 
+def stand_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return stand_ins.stand_in_list(p.roster, p.capacity)
+
+
 def late_roster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Planning(spark, data_dir)
     return audit.late_roster_rows(p.roster, p.plans)

@@ -6,7 +6,7 @@ Plan status, in order of precedence:
   name repeats in the plan's roster;
 * ``FEASIBLE`` -- the plan has no seats, or every seat was filled under K1-K5;
 * ``INFEASIBLE`` -- proven by Spark aggregates: more required hours than total
-  capacity, or a day whose largest matching leaves seats open;
+  capacity or than whole shifts can make of it, or a day whose largest matching leaves seats open;
 * ``UNKNOWN`` -- the bounded search ended without a full assignment.
 
 Plans are independent, and all are searched in the same way. In each round the workers
@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.operators.capacity import unavailable_day_list
-from shiftwise.operators.matching import daily_seat_matching, feasibility_precheck, roster_availability
+from shiftwise.operators.matching import (
+    daily_seat_matching, feasibility_precheck, roster_availability, short_of_packed_hours,
+)
 from shiftwise.operators.ranking import row_numbers
 from shiftwise.operators.search import SCALE, Seat, Worker, fill_seats, repair_seats
 from shiftwise.session import run_dir
@@ -86,11 +88,12 @@ def plan_status(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift_p
     seats = slots.groupBy("plan_id").agg(F.sum("headcount").cast("long").alias("n_seats"))
     pre = feasibility_precheck(plans, slots, capacity, daily_seat_matching(slots, staff_roster))
     bad = invalid_plans(shift_patterns, staff_roster).withColumn("invalid", F.lit(True))
-    df = (pre.join(seats, "plan_id", "left").join(bad, "plan_id", "left")
+    short = short_of_packed_hours(slots, capacity).withColumn("short", F.lit(True))
+    df = (pre.join(seats, "plan_id", "left").join(bad, "plan_id", "left").join(short, "plan_id", "left")
           .withColumn("n_seats", F.coalesce("n_seats", F.lit(0)).cast("long")))
     status = (F.when(F.col("invalid").isNotNull(), F.lit("INVALID"))
               .when(F.col("n_seats") == 0, F.lit("FEASIBLE"))
-              .when(F.col("proven_infeasible"), F.lit("INFEASIBLE")))
+              .when(F.col("proven_infeasible") | F.col("short"), F.lit("INFEASIBLE")))
     n_shards = F.greatest(F.lit(1), F.ceil(F.col("n_seats") / F.lit(float(SHARD_SEATS)))).cast("int")
     return df.select("plan_id", "n_seats", n_shards.alias("n_shards"), status.alias("pre_status"))
 
@@ -150,7 +153,10 @@ def assign_shifts(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift
     every other plan.
     """
     if status is None:
-        status = plan_status(plans, slots, capacity, shift_patterns, staff_roster)
+        # Both the search and its result need the status, so it is worked out once.
+        folder = run_dir(slots.sparkSession, "plan-status")
+        plan_status(plans, slots, capacity, shift_patterns, staff_roster).write.parquet(folder)
+        status = slots.sparkSession.read.parquet(folder)
     return combine_status(status, search_seats(status, slots, capacity))
 
 

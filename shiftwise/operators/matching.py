@@ -15,8 +15,14 @@ first; floaters can fill any remaining seat, so no other matching is larger.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import gcd
+from operator import or_
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftwise.operators.capacity import normalize_leave, unavailable_day_list
 
@@ -153,3 +159,52 @@ def feasibility_precheck(plans: DataFrame, slots: DataFrame, capacity: DataFrame
                    F.coalesce("short_days", F.lit(0)).cast("int").alias("short_days"))
     return df.withColumn("proven_infeasible",
                          (F.col("required_hours") > F.col("capacity_hours")) | (F.col("short_days") > 0))
+
+
+@F.pandas_udf(T.LongType())
+def _packed(seconds: pd.Series, days: pd.Series, lengths: pd.Series) -> pd.Series:
+    """The longest time up to ``seconds`` that so many shifts of the given lengths at most can add up to."""
+    known: dict[tuple, int] = {}
+
+    def longest(most: int, n: int, sizes: tuple[int, ...]) -> int:
+        unit = gcd(*sizes)
+        if not unit:
+            return 0
+        # Bit t says that shifts can add up to t units.
+        sums, within = 1, (1 << (most // unit + 1)) - 1
+        for _ in range(n):
+            sums = reduce(or_, (sums << size // unit for size in sizes), sums) & within
+        return (sums.bit_length() - 1) * unit
+
+    out = []
+    for most, n, sizes in zip(seconds, days, lengths, strict=True):
+        key = (int(most), int(n), tuple(sorted(int(size) for size in sizes if 0 < size <= most)))
+        if key not in known:
+            known[key] = longest(*key)
+        out.append(known[key])
+    return pd.Series(out, dtype="int64")
+
+
+def short_of_packed_hours(slots: DataFrame, capacity: DataFrame) -> DataFrame:
+    """``plan_id`` of plans whose workers can't turn enough of their hours into whole shifts.
+
+    Someone with 20 hours can work two shifts of 8 hours, not two and a half. So each
+    worker counts with the longest time that whole shifts on their free days can fill.
+    Managers can only spare their own store's seats, and floaters must cover the rest.
+    """
+    length = F.round(F.col("shift_hours") * 3600).cast("long")
+    asked = (slots.where("headcount > 0 AND shift_hours IS NOT NULL")
+             .select("plan_id", "store", "day", length.alias("length"), (length * F.col("headcount")).alias("seconds")))
+    wanted = [F.collect_set("day").alias("days"), F.collect_set("length").alias("lengths"), F.sum("seconds").alias("required")]
+    stores = asked.groupBy("plan_id", "store").agg(*wanted)
+    pools = stores.unionByName(asked.groupBy("plan_id").agg(*wanted).withColumn("store", F.lit(None).cast("string")))
+    workers = unavailable_day_list(capacity).select(
+        F.col("plan_id").alias("of_plan"), "home_store", "unavailable",
+        (F.coalesce("available_hours", F.lit(0)) * 3600).cast("long").alias("most"))
+    usable = (workers.join(pools, (F.col("of_plan") == F.col("plan_id")) & F.col("home_store").eqNullSafe(F.col("store")))
+              .select("plan_id", "store", _packed("most", F.size(F.array_except("days", "unavailable")), "lengths").alias("usable"))
+              .groupBy("plan_id", "store").agg(F.sum("usable").alias("usable")))
+    by_floaters = usable.where("store IS NULL").select("plan_id", F.col("usable").alias("by_floaters"))
+    left = (stores.join(usable.where("store IS NOT NULL"), ["plan_id", "store"], "left").groupBy("plan_id")
+            .agg(F.sum(F.greatest(F.lit(0), F.col("required") - F.coalesce("usable", F.lit(0)))).alias("left")))
+    return left.join(by_floaters, "plan_id", "left").where("left > coalesce(by_floaters, 0)").select("plan_id")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shiftwise import entrypoints as q
-from shiftwise.operators import repair
+from shiftwise.operators import matching, repair
 from shiftwise.plans import jobs
 from tests.small_month import write_tables
 
@@ -106,6 +106,13 @@ def test_absence_risk_equals_removing_each_worker(spark, folder, tiny):
     assert len(expected) > 50 and len(found) == len(expected) and set(found) == expected
 
 
+def test_proofs_never_contradict_a_roster(spark, folder, tiny):
+    short = {r.plan_id for r in matching.short_of_packed_hours(*(getattr(q.Planning(spark, folder), t) for t in ("slots", "capacity"))).collect()}
+    proven = {r.plan_id for r in q.feasibility_precheck(spark, folder).where("proven_infeasible").collect()}
+    assert short - proven  # the proof finds plans that the others miss
+    assert not [plan for plan in short if tiny.can_staff(plan, frozenset(tiny.staff[plan]))]
+
+
 def test_lean_roster_calls_in_the_fewest_floaters(spark, folder, tiny):
     ranks, chosen = defaultdict(list), defaultdict(set)
     for r in q.minimum_workforce(spark, folder).collect():
@@ -186,3 +193,18 @@ def test_understaffed_spans_equal_a_count_every_half_hour(spark, folder, tiny):
                     expected.append([plan, store, day, half / 2, half / 2 + 0.5, *now])
     found = sorted(map(list, q.understaffed_spans(spark, folder).collect()))
     assert found == sorted(expected)
+
+
+def test_stand_ins_equal_a_look_at_every_colleague(spark, folder, tiny):
+    booked, busy = Counter(), set()
+    for r in tiny.roster:
+        booked[r.plan_id, r.worker] += r.shift_hours
+        busy.add((r.plan_id, r.worker, r.day))
+    rows = {r.assignment_id: r for r in q.stand_in_list(spark, folder).collect()}
+    assert len(rows) == len(tiny.roster)
+    for r in tiny.roster:
+        able = [((hours or 0) - booked[r.plan_id, name], -i, name) for i, (_, _, hours, name) in tiny.staff[r.plan_id].items()
+                if (r.plan_id, name, r.day) not in busy and tiny.allowed(r.plan_id, i, r.store, r.day)]
+        able = [a for a in able if a[0] >= r.shift_hours]
+        most, _, name = max(able, default=(None, None, None))
+        assert (rows[r.assignment_id].n_stand_ins, rows[r.assignment_id].stand_in, rows[r.assignment_id].hours_left) == (len(able), name, most)
