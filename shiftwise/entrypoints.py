@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import assignment as asg
 from shiftwise.operators import (
-    audit, calendars, capacity, demand, matching, outlook, reporting, rollups, stand_ins, views,
-    workforce,
+    audit, calendars, capacity, demand, matching, outlook, policy_choices as choices, reporting, rollups,
+    stand_ins, views, workforce,
 )
 from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.settings import plan_config as flatten_settings
@@ -171,6 +171,11 @@ def year_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.year_outlook(p.plans, p.inputs.shift_patterns, p.inputs.holiday_calendar, p.inputs.staff_roster)
 
 
+def policy_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return choices.policy_choices(p.plans, p.inputs.shift_patterns, p.inputs.holiday_calendar, p.inputs.staff_roster)
+
+
 # --- eligibility, matching and assignment --------------------------------------
 
 def eligible_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

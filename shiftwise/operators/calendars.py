@@ -7,7 +7,7 @@ equi-join of template tokens with :func:`store_day_codes`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions import (
@@ -81,18 +81,28 @@ def store_day_codes(plans: DataFrame, shift_patterns: DataFrame, holiday_calenda
 
 def effective_codes(stores: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
     """As :func:`store_day_codes`, for rows of :func:`plan_stores`, of which a store may have one a month."""
+    code = day_code(F.col("holidays_available"), F.col("is_maintenance"))
+    return (dated_stores(stores, holiday_calendar)
+            .select("plan_id", "store", "month_start", "date", "day", code.alias("day_code"))
+            .where(F.col("day_code").isNotNull()))
+
+
+def dated_stores(stores: DataFrame, holiday_calendar: DataFrame) -> DataFrame:
+    """Each row of :func:`plan_stores` on every date of its month, with ``is_holiday`` and ``is_maintenance``."""
     dated = stores.select("month_start", "plan_id", "store", "country", "holidays_available", "maintenance_days",
                           F.explode(month_dates("month_start")).alias("date"))
     hol = broadcast_if_small(holidays(holiday_calendar).withColumn("is_holiday", F.lit(True)), source=holiday_calendar)
-    dated = (dated.join(hol, ["country", "date"], "left")
-             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False)))
-             .withColumn("day", F.dayofmonth("date"))
-             .withColumn("is_maintenance", F.array_contains("maintenance_days", F.col("day"))))
-    code = (F.when(F.col("holidays_available") & F.col("is_holiday"), F.lit(HOLIDAY_CODE))
-            .when(F.col("is_maintenance"), F.lit(None).cast("string"))
+    return (dated.join(hol, ["country", "date"], "left")
+            .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(False)))
+            .withColumn("day", F.dayofmonth("date").cast("int"))
+            .withColumn("is_maintenance", F.array_contains("maintenance_days", F.col("day"))))
+
+
+def day_code(opens_on_holidays: Column, is_maintenance: Column) -> Column:
+    """The code that a row of :func:`dated_stores` gets under a policy; null when the store stays closed."""
+    return (F.when(opens_on_holidays & F.col("is_holiday"), F.lit(HOLIDAY_CODE))
+            .when(is_maintenance, F.lit(None).cast("string"))
             .otherwise(weekday_code("date")))
-    return dated.select("plan_id", "store", "month_start", "date", F.col("day").cast("int").alias("day"),
-                        code.alias("day_code")).where(F.col("day_code").isNotNull())
 
 
 def _template_tokens(plans: DataFrame, shift_patterns: DataFrame) -> DataFrame:

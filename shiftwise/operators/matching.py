@@ -81,30 +81,37 @@ def _free_counts(staff_roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sizes, away
 
 
+def with_free_managers(store_days: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Rows with ``plan_id``, ``store`` and ``day``, and the store's managers free that day as ``m``."""
+    sizes, away = (t.where("home_store IS NOT NULL").withColumnRenamed("home_store", "store")
+                   for t in _free_counts(staff_roster))
+    return (store_days.join(sizes, ["plan_id", "store"], "left").join(away, ["plan_id", "store", "day"], "left")
+            .withColumn("m", F.coalesce("n_total", F.lit(0)) - F.coalesce("n_away", F.lit(0)))
+            .drop("n_total", "n_away"))
+
+
+def with_free_floaters(days: DataFrame, staff_roster: DataFrame) -> DataFrame:
+    """Rows with ``plan_id`` and ``day``, and the plan's floaters free that day as ``f``."""
+    sizes, away = (t.where("home_store IS NULL").drop("home_store") for t in _free_counts(staff_roster))
+    return (days.join(sizes, "plan_id", "left").join(away, ["plan_id", "day"], "left")
+            .withColumn("f", F.coalesce("n_total", F.lit(0)) - F.coalesce("n_away", F.lit(0)))
+            .drop("n_total", "n_away"))
+
+
 def _store_days(slots: DataFrame, staff_roster: DataFrame) -> DataFrame:
     """Per plan, store and day with slots: seats, managers free (``m``) and seats they fill."""
-    sizes, away = _free_counts(staff_roster)
     seats = slots.groupBy("plan_id", "day", "store").agg(F.sum("headcount").cast("long").alias("seats"))
-    mgr_sizes = sizes.where(F.col("home_store").isNotNull()).withColumnRenamed("home_store", "store")
-    mgr_away = away.where(F.col("home_store").isNotNull()).withColumnRenamed("home_store", "store")
-    return (seats.join(mgr_sizes, ["plan_id", "store"], "left")
-            .join(mgr_away, ["plan_id", "store", "day"], "left")
-            .withColumn("m", F.coalesce("n_total", F.lit(0)) - F.coalesce("n_away", F.lit(0)))
-            .withColumn("by_managers", F.least("seats", "m")))
+    return with_free_managers(seats, staff_roster).withColumn("by_managers", F.least("seats", "m"))
 
 
 def _days(store_days: DataFrame, staff_roster: DataFrame) -> DataFrame:
     """Per plan and day with slots: seats, seats left by managers (``residual``) and floaters free (``f``)."""
-    sizes, away = _free_counts(staff_roster)
     per_day = store_days.groupBy("plan_id", "day").agg(
         F.sum("seats").cast("long").alias("n_seats"),
         F.sum("m").alias("n_managers_free"),
         F.sum("by_managers").alias("by_managers"),
         F.sum(F.col("seats") - F.col("by_managers")).alias("residual"))
-    fl_sizes = sizes.where(F.col("home_store").isNull()).select("plan_id", F.col("n_total").alias("n_floaters"))
-    fl_away = away.where(F.col("home_store").isNull()).select("plan_id", "day", F.col("n_away").alias("fl_away"))
-    return (per_day.join(fl_sizes, "plan_id", "left").join(fl_away, ["plan_id", "day"], "left")
-            .withColumn("f", F.coalesce("n_floaters", F.lit(0)) - F.coalesce("fl_away", F.lit(0)))
+    return (with_free_floaters(per_day, staff_roster)
             .withColumn("max_filled", (F.col("by_managers") + F.least("f", "residual")).cast("long")))
 
 
