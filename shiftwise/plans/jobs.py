@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,20 @@ ROSTER_TABLE_COLUMNS = ["assignment_id", "plan_id", "worker", "store", "day_code
                         "open_hours", "shift_start", "shift_end", "shift_hours", "day", "submitted_at"]
 
 
+def with_month(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Roster rows with the ``month`` of their plan, by which they are stored; null without settings."""
+    return rows.join(plans.select("plan_id", _month().alias("month")), "plan_id", "left")
+
+
+def stored_months(rows: DataFrame, plans: DataFrame) -> Column:
+    """Condition on stored rows: those that ``rows`` may repeat, by month.
+
+    Rows that were stored before their plan had settings have no month and always count.
+    """
+    months = [r.month for r in rows.join(plans, "plan_id").select(_month().alias("month")).distinct().collect()]
+    return F.col("month").isin(months) | F.col("month").isNull()
+
+
 def merge_roster_rows(spark: SparkSession, rows: DataFrame, plans: DataFrame, table_path: str) -> None:
     """Upsert published roster rows into a table keyed by ``assignment_id``.
 
@@ -137,12 +151,9 @@ def merge_roster_rows(spark: SparkSession, rows: DataFrame, plans: DataFrame, ta
     whose id is already stored are skipped, the rest are appended to the month
     partitions of their plan. Applying the same rows again adds nothing.
     """
-    incoming = (rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"])
-                .join(plans.select("plan_id", _month().alias("month")), "plan_id", "left"))
+    incoming = with_month(rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"]), plans)
     if table_exists(spark, table_path):
-        # Only months that get rows are read. Rows of plans without settings have no month yet.
-        months = [r.month for r in rows.join(plans, "plan_id").select(_month().alias("month")).distinct().collect()]
-        stored = spark.read.parquet(table_path).where(F.col("month").isin(months) | F.col("month").isNull())
+        stored = spark.read.parquet(table_path).where(stored_months(rows, plans))
         incoming = incoming.join(stored.select("assignment_id"), "assignment_id", "left_anti")
     incoming.write.mode("append").partitionBy("month").parquet(table_path)
 
@@ -206,9 +217,15 @@ def report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports(spark, Inputs.read(spark, data_dir), run_dir(spark, "reports"))
 
 
+DOCUMENT_KEY = "plan_id long, kind string, entity string"
+
+
 def run_calendar_export(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
-    """Write one JSON document per reported worker and per staffed store, plus one
-    legend document per plan (month grid and roster dimensions)."""
+    """Write one JSON document per reported worker and per staffed store.
+
+    Beside them go one month grid per plan and the legends, with a row for each worker,
+    store and shift label, so a plan with many names is never gathered in one row.
+    """
     plans = inputs.plans()
     roster = published_roster(inputs.roster_assignments)
     cap = capacity.worker_capacity(inputs.staff_roster, plans)
@@ -232,19 +249,16 @@ def run_calendar_export(spark: SparkSession, inputs: Inputs, out_dir: str) -> Da
                           "days", "opening_hours", "staff_hours"))
     grid = (calendars.month_grid(plans).groupBy("plan_id")
             .agg(ordered_records(["date", "day", "weekday", "weekday_name", "week_row"], "day").alias("month_grid")))
-    dims = (views.roster_dimensions(roster).groupBy("plan_id")
-            .agg(F.array_sort(F.collect_list(F.struct("dimension", "ordinal", "value"))).alias("legend")))
-    legend_docs = grid.join(dims, "plan_id").select("plan_id", F.lit("legend").alias("kind"),
-                                                   F.lit(None).cast("string").alias("entity"), "month_grid", "legend")
     worker_docs.write.mode("overwrite").json(f"{out_dir}/worker_calendars")
     store_docs.write.mode("overwrite").json(f"{out_dir}/store_calendars")
-    legend_docs.write.mode("overwrite").json(f"{out_dir}/legends")
+    grid.write.mode("overwrite").json(f"{out_dir}/month_grids")
+    views.roster_dimensions(roster).write.mode("overwrite").json(f"{out_dir}/legends")
     shifts_w = roster.groupBy("plan_id", F.col("worker").alias("entity")).agg(F.count("*").alias("n_shifts"))
     shifts_s = roster.groupBy("plan_id", F.col("store").alias("entity")).agg(F.count("*").alias("n_shifts"))
     dim = plans.select("plan_id", F.col("days_in_month").cast("int").alias("n_days"))
-    written_w = (spark.read.json(f"{out_dir}/worker_calendars").select("plan_id", "kind", "entity")
+    written_w = (spark.read.schema(DOCUMENT_KEY).json(f"{out_dir}/worker_calendars")
                  .join(shifts_w, ["plan_id", "entity"], "left"))
-    written_s = (spark.read.json(f"{out_dir}/store_calendars").select("plan_id", "kind", "entity")
+    written_s = (spark.read.schema(DOCUMENT_KEY).json(f"{out_dir}/store_calendars")
                  .join(shifts_s, ["plan_id", "entity"], "left"))
     return (written_w.unionByName(written_s).join(dim, "plan_id", "left")
             .select(F.col("plan_id").cast("long"), "kind", "entity", "n_days",

@@ -4,13 +4,14 @@ Each run receives roster rows, keeps those whose ``assignment_id`` it has not
 stored yet, and recomputes the reports only for the plans those rows belong to.
 State lives under one folder:
 
-* ``rows/run=<id>`` -- the rows each run stored;
+* ``rows/run=<id>/month=<month>`` -- the rows each run stored, by the month of their plan;
 * ``worker_report/run=<id>``, ``store_report/run=<id>`` -- the refreshed plans' reports;
 * ``commits`` -- (run, plan) pairs, written last.
 
 Run ids sort in run order. The current report of a plan is the one from the
 latest committed run that refreshed it. A run that stops before its commit
 leaves files that no reader trusts, and its rows are taken again next time.
+A run reads only the months that get rows, so it stays as cheap when years pile up.
 """
 
 from __future__ import annotations
@@ -20,26 +21,31 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftwise.operators import reporting
-from shiftwise.plans.jobs import ROSTER_TABLE_COLUMNS
+from shiftwise.plans.jobs import ROSTER_TABLE_COLUMNS, stored_months, with_month
 from shiftwise.plans.stores import commit, committed, table_exists
+from shiftwise.sources.tables import SCHEMAS
 
 
 def _run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _committed_part(spark: SparkSession, path: str, commits: DataFrame) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.join(commits.withColumnRenamed("unit", "run"), ["run", "plan_id"], "left_semi")
+def _all_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Rows of all runs; the schema is given, as a run without new rows leaves no file to take it from."""
+    schema = T.StructType([*SCHEMAS["roster_assignments"], T.StructField("run", T.StringType()),
+                           T.StructField("month", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{state_dir}/rows")
 
 
 def stored_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Roster rows stored by committed runs, or None before the first run."""
     if not table_exists(spark, f"{state_dir}/rows"):
         return None
-    return _committed_part(spark, f"{state_dir}/rows", committed(spark, f"{state_dir}/commits"))
+    commits = committed(spark, f"{state_dir}/commits").withColumnRenamed("unit", "run")
+    return _all_rows(spark, state_dir).join(commits, ["run", "plan_id"], "left_semi")
 
 
 def refresh_reports(spark: SparkSession, new_rows: DataFrame, capacity: DataFrame, plans: DataFrame,
@@ -49,17 +55,19 @@ def refresh_reports(spark: SparkSession, new_rows: DataFrame, capacity: DataFram
     Returns the number of plans refreshed (0 when every row was seen before).
     """
     seen = stored_rows(spark, state_dir)
-    incoming = new_rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"])
+    incoming = with_month(new_rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"]), plans)
     if seen is not None:
+        seen = seen.where(stored_months(new_rows, plans))
         incoming = incoming.join(seen.select("assignment_id"), "assignment_id", "left_anti")
     run = _run_id()
-    incoming.withColumn("run", F.lit(run)).write.partitionBy("run").mode("append").parquet(f"{state_dir}/rows")
-    fresh = spark.read.parquet(f"{state_dir}/rows").where(F.col("run") == run).drop("run")
+    (incoming.withColumn("run", F.lit(run)).write.partitionBy("run", "month").mode("append")
+     .parquet(f"{state_dir}/rows"))
+    fresh = _all_rows(spark, state_dir).where(F.col("run") == run).drop("run", "month")
     touched = fresh.select("plan_id").distinct()
     n_touched = touched.count()
     if n_touched == 0:
         return 0
-    rows = fresh if seen is None else fresh.unionByName(seen.drop("run").join(touched, "plan_id", "left_semi"))
+    rows = fresh if seen is None else fresh.unionByName(seen.drop("run", "month").join(touched, "plan_id", "left_semi"))
     cap = capacity.join(touched, "plan_id", "left_semi")
     (reporting.worker_report(rows, cap, plans).withColumn("run", F.lit(run))
      .write.partitionBy("run").mode("append").parquet(f"{state_dir}/worker_report"))

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise import entrypoints as q
 from shiftwise.operators import capacity
@@ -93,6 +94,30 @@ def test_roster_merge_and_refresh_take_rows_in_any_split(spark, month, tmp_path)
     assert rows(refresh.current_report(spark, state).select(report.columns)) == rows(report)
 
 
+def test_refresh_reads_only_months_that_get_rows(spark, month, tmp_path):
+    inputs = Inputs.read(spark, month)
+    plans, sent = inputs.plans(), inputs.roster_assignments
+    cap, state = capacity.worker_capacity(inputs.staff_roster, plans), str(tmp_path / "state")
+    assert refresh.refresh_reports(spark, sent.limit(0), cap, plans, state) == 0
+    other = sent.withColumns({"plan_id": F.lit(2).cast("long"), "assignment_id": F.col("assignment_id") + 10})
+    assert refresh.refresh_reports(spark, sent, cap, plans, state) == 1
+    assert refresh.refresh_reports(spark, other, cap, plans, state) == 1
+    kept = refresh.stored_rows(spark, state).where(jobs.stored_months(other, plans))
+    assert {r.plan_id for r in kept.collect()} == {2}
+    assert {r.plan_id for r in refresh.current_report(spark, state).collect()} == {1, 2}
+
+
+def test_calendar_documents(spark, month, tmp_path):
+    found = jobs.run_calendar_export(spark, Inputs.read(spark, month), str(tmp_path))
+    assert rows(found) == [(1, "store", "S", 28, 3), (1, "worker", "A", 28, 2), (1, "worker", "C", 28, 1)]
+    legend = spark.read.json(str(tmp_path / "legends")).select("plan_id", "dimension", "ordinal", "value")
+    assert rows(legend) == [(1, "shift", 0, "8 - 14"), (1, "store", 0, "S"), (1, "worker", 0, "A"), (1, "worker", 1, "C")]
+    grids = {r.plan_id: len(r.month_grid) for r in spark.read.json(str(tmp_path / "month_grids")).collect()}
+    assert grids == {1: 28, 2: 31}
+    store = spark.read.json(str(tmp_path / "store_calendars")).first()
+    assert store.days[4].marker == "maintenance" and [tuple(h) for h in store.staff_hours] == [(12.0, 2, "A"), (6.0, 1, "C")]
+
+
 def test_shifts_as_json(spark, month):
     found = {r.worker: json.loads(r.records) for r in jobs.json_export(spark, month).collect()}
     assert [r["day"] for r in found["A"]] == [3, 4] and [r["store"] for r in found["C"]] == ["S"]
