@@ -27,13 +27,19 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight shards with nearly equal bytes, from the first version of a stored slot map."""
+    """Eight shards with nearly equal bytes, grown from seven.
+
+    The first version of the stored slot map has seven shards. The second is an edit of it
+    and moves little more than the slots that the eighth shard takes.
+    """
     rows = shards.sized(_table(spark, data_dir, "documents"))
     folder = run_dir(spark, "shards")
     shards.slot_bytes(rows).write.parquet(f"{folder}/slots")
     slots = spark.read.parquet(f"{folder}/slots")
-    shards.store_map(shards.edit_map(slots, shards=8), f"{folder}/map")
-    placed = shards.place(rows, shards.stored_map(spark, f"{folder}/map"), slots)
+    maps = f"{folder}/map"
+    shards.store_map(shards.edit_map(slots, shards=7), maps)
+    shards.store_map(shards.edit_map(slots, shards=8, before=shards.stored_map(spark, maps)), maps)
+    placed = shards.place(rows, shards.stored_map(spark, maps), slots)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -36,7 +36,8 @@ def edit_map(slots: DataFrame, shards: int, before: DataFrame | None = None) ->
 
     Slots of ``before`` keep their shard while its total stays within an equal share,
     largest slots first. All others go, largest first, to the shard with the fewest
-    bytes. The fold runs over one row per slot, a fixed number.
+    bytes. The fold runs over one row per slot, a fixed number. Equal sizes go by slot number,
+    and without any documents every slot still gets a shard.
     """
     if before is None:
         placed = slots.select("virtual_slot", "bytes", F.lit(-1).alias("shard"), F.lit(0).alias("version"))
@@ -83,6 +84,7 @@ def place(rows: DataFrame, slot_map: DataFrame, slots: DataFrame) -> DataFrame:
     """Each row of :func:`sized` with its ``shard`` and its ``position`` there, from 0 without gaps.
 
     Rows are numbered inside their slot; a slot begins after the slots before it in the same shard.
+    Repeated rows each get a position of their own, and rows without doc_id share one slot.
     """
     begins = Window.partitionBy("shard").orderBy("virtual_slot")
     offsets = slot_map.join(slots.select("virtual_slot", "rows"), "virtual_slot").select(

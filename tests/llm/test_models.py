@@ -7,7 +7,10 @@ from collections import Counter
 from itertools import pairwise
 from statistics import mean, variance
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shiftwise.llm import language, lm_score, quality, queries
@@ -31,6 +34,57 @@ def test_quality_of_odd_rows(spark):
     assert {r.score for r in quality.scored(documents(spark, ODD), nothing).collect()} == {0.5}
 
 
+def test_quality_weights_equal_updates_one_by_one():
+    """Follow-the-regularised-leader with plain numbers, one feature at a time."""
+    texts = [(prose(i, 12), i % 2) for i in range(12)] + [("", 1), (prose(3, 12), 0)]
+    grams = quality.ngram_buckets(pa.array([t for t, _ in texts]))
+    buckets = [grams.hashes[a:b].tolist() for a, b in pairwise(grams.bounds)]
+    # Every word and every pair of neighbours counts once for each time it occurs.
+    assert [len(b) for b in buckets] == [max(0, 2 * len(t.split()) - 1) for t, _ in texts]
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        if abs(z[i]) <= quality.L1:
+            return 0.0
+        return (math.copysign(quality.L1, z[i]) - z[i]) / ((quality.BETA + math.sqrt(n[i])) / quality.ALPHA + quality.L2)
+
+    def chance(own):
+        total = sum(weight(i) * quality.SCALE * count / max(len(own), 1) for i, count in Counter(own).items())
+        return 1 / (1 + math.exp(-total - weight(0)))
+
+    for _ in range(2):
+        for own, (_, label) in zip(buckets, texts, strict=True):
+            error = chance(own) - label
+            values = {i: quality.SCALE * count / max(len(own), 1) for i, count in Counter(own).items()} | {0: 1.0}
+            now = {i: weight(i) for i in values}
+            for i, x in values.items():
+                grown = n[i] + (error * x) ** 2
+                z[i] += error * x - (math.sqrt(grown) - math.sqrt(n[i])) / quality.ALPHA * now[i]
+                n[i] = grown
+    learned = quality.train([(np.array(own, np.int64), label) for own, (_, label) in zip(buckets, texts, strict=True)], epochs=2)
+    assert np.flatnonzero(learned).size > 20
+    assert {i: learned[i] for i in n} == pytest.approx({i: weight(i) for i in n}, abs=1e-5)
+    assert quality.score(pa.array([t for t, _ in texts]), learned) == pytest.approx([chance(own) for own in buckets], abs=1e-4)
+
+
+def test_language_equals_compressing_with_each_dictionary(spark):
+    content = {lang: prose(seed, 400)[cut:].encode() for lang, seed, cut in (("aa", 1, 0), ("bb", 2, 7), ("cc", 3, 3))}
+    texts = {i: prose(i % 5, 40 + i) for i in range(30)} | {40: "y" * 3_000_000 + prose(2, 300)}
+    block = language.BLOCK_BYTES
+
+    def plain(text: bytes) -> str:
+        totals = {}
+        for lang, data in content.items():
+            own = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            packer = zstandard.ZstdCompressor(level=language.LEVEL, dict_data=own, write_content_size=False)
+            totals[lang] = sum(len(packer.compress(text[i:i + block])) for i in range(0, len(text), block))
+        return min(totals, key=lambda lang: (totals[lang], lang))
+
+    rows = language.predicted(documents(spark, texts), content).collect()
+    assert {r.doc_id: r.nearest for r in rows} == {i: plain(t.encode()) for i, t in texts.items()}
+    assert {r.nearest for r in rows} == set(content)
+
+
 def test_language_of_documents_held_out_from_dictionaries(spark, mid_dir):
     truth = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang")
     rows = queries.document_languages(spark, mid_dir).where("held_out").join(truth, "doc_id").collect()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shiftwise.llm import chat, pieces, shards, token_files
+from shiftwise.llm import chat, pieces, queries, shards, token_files
 from tests.llm.tables import ODD, documents, prose
 
 SPELLED = ["▁", "a", "b", "ab", "ba", "▁a", "▁ab", "aab", "▁▁", "é", "éa"]
@@ -76,6 +78,22 @@ def test_shards_are_even_and_edits_move_few_bytes(spark):
     assert sum(r.bytes for r in moved.collect()) <= 1.05 * sum(loads.values()) / 9
 
 
+def test_sharded_documents_against_plain_sums(spark, small_dir):
+    docs = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = queries.sharded_documents(spark, small_dir).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in rows} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in docs.items()}
+    assert len(rows) == len(docs)
+    loads, slots = Counter(), Counter()
+    for r in rows:
+        loads[r.shard] += r["size"]
+        slots[r.virtual_slot] += r["size"]
+    assert set(loads) == set(range(8)) and max(loads.values()) - min(loads.values()) <= max(slots.values())
+    assert len({(r.virtual_slot, r.shard) for r in rows}) == len(slots)
+    for shard in loads:
+        places = [r.slot for r in rows if r.shard == shard]
+        assert sorted(places) == list(range(len(places)))
+
+
 def test_shards_of_odd_rows_and_stored_versions(spark, tmp_path):
     for table in (ODD, []):
         rows = shards.sized(documents(spark, table))
