@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftwise.session import run_dir
+
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 SALTS = 16
 
@@ -47,6 +49,15 @@ def _merged(docs: DataFrame, row: Column) -> DataFrame:
             .agg(F.max("best").alias("best"), F.sum("copies").alias("copies")))
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    """``doc_id, keep_id, copies, digest`` of every row; only digests meet here, texts have been compared before."""
+    winners = _merged(docs, F.col("doc_id")).select(
+        "digest", F.octet_length("content").alias("size"), F.col("best.row").alias("keep_id"), "copies")
+    rows = docs.select("doc_id", normalised(F.col("text")).alias("content")).select(
+        "doc_id", F.unhex(F.sha2("content", 256)).alias("digest"), F.octet_length("content").alias("size"))
+    return rows.join(winners, ["digest", "size"]).select("doc_id", "keep_id", "copies", "digest")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -55,17 +66,27 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts are equal. Rows that repeat a doc_id are each
     returned. Other columns of ``docs`` are not read.
     """
-    docs = docs.select("doc_id", "text")
-    winners = _merged(docs, F.col("doc_id")).select(
-        "digest", F.octet_length("content").alias("size"), F.col("best.row").alias("keep_id"), "copies")
-    rows = docs.select("doc_id", normalised(F.col("text")).alias("content")).select(
-        "doc_id", F.unhex(F.sha2("content", 256)).alias("digest"), F.octet_length("content").alias("size"))
-    return rows.join(winners, ["digest", "size"]).select(
+    return _judged(docs.select("doc_id", "text")).select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"), F.expr("doc_id <=> keep_id").alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, one for each distinct text, with all their columns."""
+    """The rows of ``docs`` that stay, one for each distinct text, with all their columns.
+
+    The merges carry ids alone. The ids of rows that go are stored, so that Spark knows
+    their size when it joins them with the documents. Where rows that repeat a doc_id
+    have the text that stays, those few are merged whole.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "exact-dedup")
+    (_judged(docs.select("doc_id", "text"))
+     .groupBy("doc_id", "digest").agg(F.first(F.expr("doc_id <=> keep_id")).alias("stays"), F.count("*").alias("n"))
+     .where("NOT stays OR n > 1").write.parquet(folder))
+    marked = spark.read.parquet(folder)
+    same = docs["doc_id"].eqNullSafe(marked["doc_id"]) & (F.unhex(F.sha2(normalised(docs["text"]), 256)) == marked["digest"])
+    single = docs.join(marked, same, "left_anti")
+    if marked.where("stays").isEmpty():
+        return single
+    repeated = docs.join(marked.where("stays"), same, "left_semi")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return _merged(docs, F.struct(*columns)).select("best.row.*")
+    return single.unionByName(_merged(repeated, F.struct(*columns)).select("best.row.*"))

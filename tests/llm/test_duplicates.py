@@ -87,3 +87,16 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert left.columns == docs.columns
     assert left.count() == docs.select(exact_dedup.normalised(F.col("text"))).distinct().count()
     assert exact_dedup.duplicate_groups(documents(spark, [])).count() == 0
+    assert exact_dedup.without_duplicates(documents(spark, [])).count() == 0
+
+
+def test_rows_that_stay_are_the_winners(spark):
+    """Rows that share an id are told apart by their texts; repeated rows leave one."""
+    made_up = [(1, "a b"), (2, "a  b"), (3, "c"), (3, "d"), (3, "d "), (4, "d"), (5, "e"), (5, "e"), (None, "f"), (None, "f"), (6, "g")]
+    for table in (made_up, [r for r in made_up if r[0] in (1, 2, 6)]):
+        best = {}
+        for i, text in table:
+            key = "".join(text.split())
+            best[key] = max(best.get(key, (0, -99, "")), (len(text), -(i or 98), text))
+        left = [(r.text, r.doc_id) for r in exact_dedup.without_duplicates(documents(spark, table)).collect()]
+        assert sorted(left, key=str) == sorted(((t, None if i == -98 else -i) for _, i, t in best.values()), key=str)
