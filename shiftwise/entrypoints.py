@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import assignment as asg
 from shiftwise.operators import (
-    audit, calendars, capacity, demand, matching, outlook, policy_choices as choices, reporting, rollups,
+    audit, calendars, capacity, demand, hiring, matching, outlook, policy_choices as choices, reporting, rollups,
     stand_ins, views, workforce,
 )
 from shiftwise.sources import Inputs, published_roster
@@ -192,6 +192,11 @@ def absence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.absence_risk(p.slots, p.inputs.staff_roster)
 
 
+def hiring_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Planning(spark, data_dir)
+    return hiring.hiring_needs(p.plans, p.slots, p.capacity)
+
+
 def feasibility_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Planning(spark, data_dir)
     return matching.feasibility_precheck(p.plans, p.slots, p.capacity, p.matching)

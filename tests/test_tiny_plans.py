@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shiftwise import entrypoints as q
@@ -113,6 +114,51 @@ def test_proofs_never_contradict_a_roster(spark, folder, tiny):
     assert not [plan for plan in short if tiny.can_staff(plan, frozenset(tiny.staff[plan]))]
 
 
+def most_shares(tiny: Tiny, plan: int, extra: int, month_hours: int) -> float:
+    """The most seats that can be filled in shares, by the simplex method over every worker and slot."""
+    staff = [*(w[:3] for w in tiny.staff[plan].values()), *[(None, set(), month_hours)] * extra]
+    slots = tiny.slots[plan]
+    pairs = [(i, j) for i, (home, away, _) in enumerate(staff) for j, s in enumerate(slots) if home in (None, s.store) and s.day not in away]
+    limits = {("seats", j): s.headcount for j, s in enumerate(slots)}
+    limits |= {("day", i, s.day): 1 for i in range(len(staff)) for s in slots} | {("hours", i): w[2] or 0 for i, w in enumerate(staff)}
+    row = {name: n for n, name in enumerate(limits)}
+    table = np.zeros((len(row) + 1, len(pairs) + len(row) + 1))
+    for n, (i, j) in enumerate(pairs):
+        table[[row["seats", j], row["day", i, slots[j].day], row["hours", i], -1], n] = 1, 1, slots[j].shift_hours, -1
+    table[:-1, len(pairs):-1] = np.eye(len(row))
+    table[:-1, -1] = list(limits.values())
+    basis = list(range(len(pairs), len(pairs) + len(row)))
+    while (better := np.flatnonzero(table[-1, :-1] < -1e-9)).size:
+        column = better[0]
+        rows = np.flatnonzero(table[:-1, column] > 1e-9)
+        ratios = table[rows, -1] / table[rows, column]
+        leaves = min(rows[ratios <= ratios.min() + 1e-12], key=basis.__getitem__)
+        table[leaves] /= table[leaves, column]
+        others = np.arange(len(table)) != leaves
+        table[others] -= np.outer(table[others, column], table[leaves])
+        basis[leaves] = column
+    return table[-1, -1]
+
+
+def test_hiring_need_equals_a_plain_linear_program(spark, folder, tiny):
+    month_hours = {r.plan_id: r.monthly_hours for r in q.monthly_hours(spark, folder).collect()}
+    rows = {r.plan_id: r for r in q.hiring_need(spark, folder).collect()}
+    assert set(rows) == set(PLANS)
+    for plan, r in rows.items():
+        assert r.n_seats == sum(s.headcount for s in tiny.slots[plan])
+
+        def unfilled(extra: int) -> float:
+            return r.n_seats - most_shares(tiny, plan, extra, month_hours[plan]) if r.n_seats else 0
+
+        exact = unfilled(0)
+        assert exact - 1e-4 * r.n_seats <= r.unfillable_seats <= exact + 1e-6, plan
+        assert unfilled(r.extra_floaters) <= 1e-4 * r.n_seats, plan
+        assert r.extra_floaters == 0 or unfilled(r.extra_floaters - 1) > 1e-6, plan
+        if r.unfillable_seats > 0:
+            assert not tiny.can_staff(plan, frozenset(tiny.staff[plan])), plan
+    assert {0, 1, 2} <= {r.extra_floaters for r in rows.values()}
+
+
 def test_lean_roster_calls_in_the_fewest_floaters(spark, folder, tiny):
     ranks, chosen = defaultdict(list), defaultdict(set)
     for r in q.minimum_workforce(spark, folder).collect():
