@@ -151,7 +151,7 @@ def test_hiring_need_equals_a_plain_linear_program(spark, folder, tiny):
             return r.n_seats - most_shares(tiny, plan, extra, month_hours[plan]) if r.n_seats else 0
 
         exact = unfilled(0)
-        assert exact - 1e-4 * r.n_seats <= r.unfillable_seats <= exact + 1e-6, plan
+        assert exact - 1e-4 * r.n_seats <= r.unfillable_seats <= exact + 1e-9, plan
         assert unfilled(r.extra_floaters) <= 1e-4 * r.n_seats, plan
         assert r.extra_floaters == 0 or unfilled(r.extra_floaters - 1) > 1e-6, plan
         if r.unfillable_seats > 0:
