@@ -21,6 +21,7 @@ on other plans or on the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
@@ -44,7 +45,7 @@ SEATS = ("plan_id long, n_shards int, template_seq int, code_seq int, day int, s
          "length long, worker_seq int, problem string")
 
 
-def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
+def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame, search: Search) -> pd.DataFrame:
     """The seats of one shard with the workers found for them.
 
     An error of the search must not end the run for all other plans. Its message goes into
@@ -52,23 +53,28 @@ def _search_shard(seats: pd.DataFrame, workers: pd.DataFrame) -> pd.DataFrame:
     """
     seats = seats.sort_values(["template_seq", "code_seq", "day", "seat_no"])
     try:
-        seats["worker_seq"] = pd.array(_found_workers(seats, workers), "Int32")
+        places, people = _shard(seats, workers)
+        search(places, people)
+        seats["worker_seq"] = pd.array([s.worker for s in places], "Int32")
     except Exception as error:
         seats["problem"] = f"{type(error).__name__}: {error}"
     return seats[[field.split()[0] for field in SEATS.split(", ")]]
 
 
-def _found_workers(seats: pd.DataFrame, workers: pd.DataFrame) -> list[int | None]:
+def _shard(seats: pd.DataFrame, workers: pd.DataFrame) -> tuple[list[Seat], list[Worker]]:
     places = [Seat(slot=(r.template_seq, r.code_seq, r.day), day=r.day, store=r.store, length=r.length,
                    worker=None if pd.isna(r.worker_seq) else int(r.worker_seq))
               for r in seats.itertuples(index=False)]
     people = [Worker(seq=r.worker_seq, home=r.home_store if isinstance(r.home_store, str) else None,
-                     capacity=r.available_hours * SCALE,
+                     capacity=r.available_hours * SCALE, overtime=r.overtime_hours * SCALE,
                      away=frozenset(r.unavailable if r.unavailable is not None else ()))
               for r in workers.sort_values("worker_seq").itertuples(index=False)]
-    search = fill_seats if seats["worker_seq"].isna().all() else repair_seats
-    search(places, people, steps=SEARCH_STEPS)
-    return [s.worker for s in places]
+    return places, people
+
+
+def _fill_or_repair(seats: list[Seat], workers: list[Worker]) -> None:
+    search = fill_seats if all(s.worker is None for s in seats) else repair_seats
+    search(seats, workers, steps=SEARCH_STEPS)
 
 
 def invalid_plans(shift_patterns: DataFrame, staff_roster: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def plan_status(plans: DataFrame, slots: DataFrame, capacity: DataFrame, shift_p
     return df.select("plan_id", "n_seats", n_shards.alias("n_shards"), status.alias("pre_status"))
 
 
-def _open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
+def open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
     """Every seat of the plans to be searched, as :data:`SEATS`."""
     # A shift of unknown length fits nobody's hours.
     length = F.coalesce(F.round(F.col("shift_hours") * SCALE).cast("long"), F.lit(1 << 60))
@@ -110,15 +116,27 @@ def _open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("problem")))
 
 
-def _search_round(seats: DataFrame, workers: DataFrame, number: int) -> DataFrame:
+def staff_hours(capacity: DataFrame) -> DataFrame:
+    """What a search needs to know of each worker."""
+    return unavailable_day_list(capacity).select(
+        "plan_id", "worker_seq", "home_store", "unavailable", "overtime_hours",
+        F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
+
+
+def search_shards(seats: DataFrame, workers: DataFrame, search: Search) -> DataFrame:
+    """Search each ``shard`` of a plan by itself."""
+    return (seats.groupBy("plan_id", "shard").cogroup(workers.groupBy("plan_id", "shard"))
+            .applyInPandas(lambda places, people: _search_shard(places, people, search), SEATS))
+
+
+def search_round(seats: DataFrame, workers: DataFrame, number: int, search: Search = _fill_or_repair) -> DataFrame:
     """Deal seats and workers over their plan's shards and search each shard."""
     own = F.xxhash64("worker_seq", F.lit(number))
     dealt = F.col("template_seq") + F.col("code_seq") + F.col("day") + F.col("seat_no") + number
     seats = seats.withColumn("shard", F.pmod(F.when(F.col("worker_seq").isNull(), dealt).otherwise(own), "n_shards"))
     workers = (workers.join(seats.select("plan_id", "n_shards").distinct(), "plan_id")
                .withColumn("shard", F.pmod(own, "n_shards")).drop("n_shards"))
-    return (seats.groupBy("plan_id", "shard").cogroup(workers.groupBy("plan_id", "shard"))
-            .applyInPandas(_search_shard, SEATS))
+    return search_shards(seats, workers, search)
 
 
 def search_seats(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -128,12 +146,10 @@ def search_seats(status: DataFrame, slots: DataFrame, capacity: DataFrame) -> Da
     shards; in a single shard, all workers have been tried already.
     """
     spark, folder = slots.sparkSession, run_dir(slots.sparkSession, "seat-search")
-    workers = unavailable_day_list(capacity).select(
-        "plan_id", "worker_seq", "home_store", "unavailable",
-        F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
-    seats, finished = _open_seats(status, slots), []
+    workers = staff_hours(capacity)
+    seats, finished = open_seats(status, slots), []
     for number in range(ROUNDS):
-        _search_round(seats, workers, number).write.parquet(f"{folder}/{number}")
+        search_round(seats, workers, number).write.parquet(f"{folder}/{number}")
         found = spark.read.parquet(f"{folder}/{number}")
         unfinished = found.where("worker_seq IS NULL AND n_shards > 1").select("plan_id").distinct()
         if number == ROUNDS - 1 or unfinished.isEmpty():

@@ -46,6 +46,7 @@ class Worker:
     away: frozenset
     left: int = 0
     busy: dict = field(default_factory=dict)   # day -> Seat
+    overtime: int = 0      # seconds beyond capacity; only improve_roster grants them
 
 
 class Budget:
@@ -222,3 +223,92 @@ def take_open_seats(seats: list[Seat], workers: list[Worker]) -> None:
             able = [w for w in workers if w.left >= seat.length and _eligible(w, seat)]
             if able:
                 _take(max(able, key=lambda w: (w.home is not None, w.left, -w.seq)), seat)
+
+
+def improve_roster(seats: list[Seat], workers: list[Worker]) -> None:
+    """Fill more seats, with overtime if need be, and then save overtime.
+
+    Afterwards no single step does either: a worker takes an open seat, if need be passing
+    their seat of that day to a colleague; a seat passes to another worker; two workers
+    exchange seats. Every step fills a seat or saves overtime, so this ends.
+    """
+    by_seq = {w.seq: w for w in workers}
+    for w in workers:
+        w.left, w.busy = w.capacity, {}
+    by_day: dict[int, list[Seat]] = {}
+    for seat in sorted(seats, key=lambda s: (s.day, s.length, s.store, s.slot)):
+        by_day.setdefault(seat.day, []).append(seat)
+        if seat.worker is not None:
+            _take(by_seq[seat.worker], seat)
+    better = True
+    while better:
+        better = False
+        for overtime in (False, True):
+            for today in by_day.values():
+                better |= _fill_more(today, by_seq, overtime)
+        for w in workers:
+            while w.left < 0 and _relieve(w, workers):
+                better = True
+
+
+def _fill_more(today: list[Seat], by_seq: dict[int, Worker], overtime: bool) -> bool:
+    """Fill open seats of one day; True if any was filled."""
+    def room(w: Worker) -> int:
+        return w.left + w.overtime * overtime
+
+    def most_room() -> dict[str | None, Worker]:
+        """The free worker with most room, among floaters and among each store's managers."""
+        most: dict[str | None, Worker] = {}
+        for w in by_seq.values():
+            if day not in w.away and day not in w.busy and (w.home not in most or room(w) > room(most[w.home])):
+                most[w.home] = w
+        return most
+
+    def taker(seat: Seat) -> Worker | None:
+        able = [most[home] for home in (seat.store, None) if home in most and room(most[home]) >= seat.length]
+        return able[0] if able else None
+
+    day, filled = today[0].day, False
+    most = most_room()
+    for seat in today:
+        if seat.worker is not None or not most:
+            continue
+        free = taker(seat)
+        if free is None:
+            for other in today:
+                w = by_seq.get(other.worker)
+                if (w is not None and w.home in (None, seat.store) and room(w) + other.length >= seat.length
+                        and (free := taker(other)) is not None):
+                    _release(w, other)
+                    _take(free, other)
+                    _take(w, seat)
+                    break
+        else:
+            _take(free, seat)
+        if seat.worker is not None:
+            filled, most = True, most_room()
+    return filled
+
+
+def _relieve(w: Worker, workers: list[Worker]) -> bool:
+    """Pass a seat of ``w`` to a colleague, or exchange it for a shorter one, if that saves overtime."""
+    for x in workers:
+        if x.left <= 0:
+            continue
+        for seat in w.busy.values():
+            if x.home not in (None, seat.store) or seat.day in x.away:
+                continue
+            same_day = x.busy.get(seat.day)
+            for other in (same_day,) if same_day else (None, *x.busy.values()):
+                if other and (w.home not in (None, other.store) or other.day in w.away
+                              or (other.day in w.busy and other is not same_day)):
+                    continue
+                time = seat.length - (other.length if other else 0)
+                if 0 < time <= x.left + x.overtime and min(time, -w.left) > time - x.left:
+                    _release(w, seat)
+                    if other:
+                        _release(x, other)
+                        _take(w, other)
+                    _take(x, seat)
+                    return True
+    return False

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftwise.operators import assignment as asg
-from shiftwise.operators import audit, calendars, capacity, demand, lean, repair, reporting, views, workforce
+from shiftwise.operators import audit, calendars, capacity, demand, fullest, lean, repair, reporting, views, workforce
 from shiftwise.plans.stores import commit, committed, new_unit_id, read_or_empty, stored_once, table_exists
 from shiftwise.session import run_dir
 from shiftwise.sources import Inputs, published_roster
@@ -445,6 +445,36 @@ def lean_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lean_roster(spark, Inputs.read(spark, data_dir), run_dir(spark, "lean-roster-job"))
 
 
+def run_fullest_roster(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
+    """Fill as many seats of every plan as its staff can, with as little overtime as possible.
+
+    Stores the roster in the published layout, the overtime granted to each worker and the
+    seats still open. ``problems`` names plans whose search failed; their seats stay open.
+    """
+    plans = inputs.plans()
+    for name, table in (("slots", demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar)),
+                        ("capacity", capacity.worker_capacity(inputs.staff_roster, plans))):
+        table.write.parquet(f"{out_dir}/{name}")
+    slots, cap = (spark.read.parquet(f"{out_dir}/{name}") for name in ("slots", "capacity"))
+    asg.plan_status(plans, slots, cap, inputs.shift_patterns, inputs.staff_roster).write.parquet(f"{out_dir}/status")
+    seats = fullest.fullest_roster(spark.read.parquet(f"{out_dir}/status"), slots, cap)
+    fullest.filled_seats(seats, cap).write.parquet(f"{out_dir}/seats")
+    filled = spark.read.parquet(f"{out_dir}/seats")
+    slot = ["plan_id", "template_seq", "code_seq", "day", "store"]
+    for name, table in (
+            ("roster", published_layout(filled, slots, cap)),
+            ("overtime", filled.where("overtime > 0").select("plan_id", "worker_seq", "overtime").distinct()),
+            ("open_seats", seats.where("worker_seq IS NULL").groupBy(*slot).agg(F.count("*").alias("n_open"))),
+            ("problems", seats.where("problem IS NOT NULL").groupBy("plan_id").agg(F.min("problem").alias("problem")))):
+        table.write.parquet(f"{out_dir}/{name}")
+    return filled
+
+
+def fullest_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster every month as fully as its staff allow, using overtime only where contracted hours fall short."""
+    return run_fullest_roster(spark, Inputs.read(spark, data_dir), run_dir(spark, "fullest-roster-job"))
+
+
 # --- the monthly run ------------------------------------------------------------------------
 
 def run_month(spark: SparkSession, data_dir: str, out_dir: str,

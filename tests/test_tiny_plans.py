@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise import entrypoints as q
-from shiftwise.operators import matching, repair
+from shiftwise.operators import assignment, fullest, matching, repair
 from shiftwise.plans import jobs
 from tests.small_month import write_tables
 
@@ -182,6 +183,61 @@ def test_lean_roster_calls_in_the_fewest_floaters(spark, folder, tiny):
     assert seen["FEASIBLE", False] and seen["FEASIBLE", True] and sum(n for (s, _), n in seen.items() if s != "FEASIBLE")
 
 
+def worth(tiny: Tiny, plan: int, seats: list, holders: list, extra: dict) -> tuple[int, float] | None:
+    """Filled seats and minus the overtime of a roster; None if it breaks a rule."""
+    hours, busy = Counter(), set()
+    for (store, day, length), w in zip(seats, holders, strict=True):
+        if w is not None:
+            if (w, day) in busy or not tiny.allowed(plan, w, store, day):
+                return None
+            busy.add((w, day))
+            hours[w] += length
+    over = {w: max(0.0, h - (tiny.staff[plan][w][2] or 0)) for w, h in hours.items()}
+    return None if any(o > extra[plan, w] for w, o in over.items()) else (len(busy), -sum(over.values()))
+
+
+def single_steps(seats: list, holders: list, staff: set[int]):
+    """Every roster that one step leads to, allowed or not."""
+    for i, w in enumerate(holders):
+        for x in staff:
+            yield [x if k == i else h for k, h in enumerate(holders)]
+            for j, v in enumerate(holders) if w is None else ():
+                if v is not None and seats[j][1] == seats[i][1]:
+                    yield [v if k == i else x if k == j else h for k, h in enumerate(holders)]
+        for j, v in enumerate(holders[:i]):
+            if w is not None and v is not None:
+                yield [v if k == i else w if k == j else h for k, h in enumerate(holders)]
+
+
+@pytest.mark.parametrize("shard_seats, whole_rounds", [(4000, 3), (3, 3), (3, 1)])
+def test_no_single_step_makes_the_fullest_roster_better(spark, folder, tiny, monkeypatch, shard_seats, whole_rounds):
+    """Also for plans split over several tasks. Half of the workers may work four hours of overtime."""
+    monkeypatch.setattr(assignment, "SHARD_SEATS", shard_seats)
+    monkeypatch.setattr(fullest, "WHOLE_ROUNDS", whole_rounds)
+    p = q.Planning(spark, folder)
+    cap = p.capacity.withColumn("overtime_hours", F.expr("4 * (worker_seq % 2)"))
+    extra = {(r.plan_id, r.worker_seq): r.overtime_hours for r in cap.collect()}
+    tables = p.plans, p.slots, cap, p.inputs.shift_patterns, p.inputs.staff_roster
+    status = assignment.plan_status(*tables)
+    found = fullest.fullest_roster(status, p.slots, cap)
+    overtime = Counter({(r.plan_id, r.worker_seq): r.overtime for r in fullest.filled_seats(found, cap).collect()})
+    rows = defaultdict(list)
+    for r in found.collect():
+        rows[r.plan_id].append(r)
+    full = {r.plan_id for r in assignment.assign_shifts(*tables).where("status = 'FEASIBLE'").collect()}
+    seen = Counter()
+    for plan in PLANS:
+        assert len(rows[plan]) == sum(s.headcount for s in tiny.slots[plan])
+        seats, holders = [(r.store, r.day, r.length / 3600) for r in rows[plan]], [r.worker_seq for r in rows[plan]]
+        best = worth(tiny, plan, seats, holders, extra)
+        assert best and best[1] == -sum(o for (of, _), o in overtime.items() if of == plan)
+        assert plan not in full or best == (len(seats), 0)
+        for other in single_steps(seats, holders, set(tiny.staff[plan])):
+            assert (worth(tiny, plan, seats, other, extra) or best) <= best, plan
+        seen[best[0] == len(seats), best[1] < 0] += 1
+    assert min(seen[True, False], seen[False, True], seen[False, False]) > 0
+
+
 @pytest.mark.parametrize("shard_rows", [4000, 4])
 def test_repaired_roster_keeps_every_rule(spark, folder, tiny, monkeypatch, shard_rows):
     """With shards of four rows, plans are split over several tasks."""
