@@ -8,7 +8,9 @@ one hash table. So 32 minimum hashes give 64 tables of four hashes each, where
 plain banding would need 256.
 
 Classes that meet in a table are only candidates. Candidates are gathered to
-clusters, and every link inside a cluster is confirmed on full shingle sets. A
+clusters, and every link inside a cluster is confirmed on full shingle sets. Pages
+that share a template can form a large cluster without being near copies, so large
+clusters are first split by the shingles that are rare in them (:func:`split_clusters`). A
 link is skipped only when its two ends are known to be connected already, so
 thousands of near copies of one text need few comparisons and give few rows.
 """
@@ -115,6 +117,69 @@ def linked_groups(sets: list[np.ndarray], similarity: tuple[int, int] = SIMILARI
     return group
 
 
+def _common_shingles(size: int):
+    """Shingles that texts of one cluster share, with their number of texts."""
+    def run(table: pa.Table) -> pa.Table:
+        hashes = [distinct_shingles(hash_words(batch.column("text")), size).hashes for batch in slices(iter(table.to_batches()))]
+        common, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        shared = counts > 1
+        return pa.table({"component": table.column("component")[:1], "common": pa.array([common[shared].view(np.int64)], pa.list_(pa.int64())),
+                         "counts": pa.array([counts[shared]], pa.list_(pa.int64()))})
+    return run
+
+
+def _rare_shingles(size: int, similarity: tuple[int, int]):
+    """Of each text, the rarest shingles: a linked text must share at least one of them."""
+    part, whole = similarity
+
+    def run(texts: pa.Table, cluster: pa.Table) -> pa.Table:
+        common, counts = (np.concatenate([np.asarray(cluster.column(name).combine_chunks().flatten()), [0]]).astype(np.int64)
+                          for name in ("common", "counts"))
+        common = common.view(np.uint64)
+        found = []
+        for batch in slices(iter(texts.to_batches())):
+            sets = distinct_shingles(hash_words(batch.column("text")), size)
+            place = np.searchsorted(common[:-1], sets.hashes)
+            seen = np.where(common[place] == sets.hashes, counts[place], 0)
+            owner = np.repeat(np.arange(batch.num_rows), sets.counts())
+            order = np.lexsort((sets.hashes, seen, owner))
+            needed = sets.counts() - -(-part * sets.counts() // whole) + 1
+            first = order[ranges(sets.bounds[:-1], np.minimum(needed, sets.counts()))]
+            found.append(pa.table({"doc_id": batch.column("doc_id").take(pa.array(owner[first])),
+                                   "shingle": sets.hashes[first].view(np.int64)}))
+        return pa.concat_tables(found) if found else pa.table({"doc_id": pa.array([], pa.int64()), "shingle": pa.array([], pa.int64())})
+    return run
+
+
+def _meeting(keys: DataFrame) -> DataFrame:
+    """Clusters ``(node, component)`` of documents that share a ``key``, also over others."""
+    heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+    candidates = keys.join(heads.where("head < last").select("key", "head"), "key").where("doc_id <> head")
+    return connected_components(candidates.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+
+
+def split_clusters(texts: DataFrame, members: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
+    """Split clusters ``(node, component, blocks)`` without parting linked documents: ``(node, component)``.
+
+    Linked documents share one of their rarest shingles, in whichever order shingles are
+    ranked. So one block of a cluster is enough to tell its common shingles. Documents that
+    share no rare shingle are linked with nothing and left out.
+    """
+    spark = texts.sparkSession
+    folder = run_dir(spark, "near-dedup-split")
+    dealt = texts.join(members.select(F.col("node").alias("doc_id"), "component", "blocks",
+                                      F.expr("pmod(xxhash64(node), blocks)").alias("block")), "doc_id")
+    # A block may be empty by chance, so the first one that isn't is taken.
+    first = members.groupBy("component").agg(F.min(F.expr("pmod(xxhash64(node), blocks)")).alias("block"))
+    common = (dealt.join(first, ["component", "block"]).groupBy("component")
+              .applyInArrow(_common_shingles(size), "component long, common array<long>, counts array<long>"))
+    everywhere = (common.join(members.select("component", "blocks").distinct(), "component")
+                  .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    (dealt.groupBy("component", "block").cogroup(everywhere.groupBy("component", "block"))
+     .applyInArrow(_rare_shingles(size, similarity), "doc_id long, shingle long").write.parquet(folder))
+    return _meeting(spark.read.parquet(folder).withColumnRenamed("shingle", "key"))
+
+
 def _confirm(size: int, similarity: tuple[int, int]):
     def run(table: pa.Table) -> pa.Table:
         ids, sets = [], []
@@ -153,13 +218,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     keys = (classes.select("doc_id", "right", F.posexplode("left").alias("i", "l"))
             .select("doc_id", "i", "l", F.posexplode("right").alias("j", "r"))
             .select("doc_id", F.xxhash64("i", "j", "l", "r").alias("key")))
-    heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
-    candidates = keys.join(heads.where("head < last").select("key", "head"), "key").where("doc_id <> head")
-    clusters = connected_components(candidates.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
-
-    members = clusters.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = (members.join(blocks, "component")
+    sizes = classes.select(F.col("doc_id").alias("node"), "n_shingles")
+
+    def in_blocks(clusters: DataFrame, name: str) -> DataFrame:
+        """Members of each cluster, with the number of blocks that it fills."""
+        members = clusters.join(sizes, "node")
+        blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+        members.join(blocks, "component").select("node", "component", "blocks").write.parquet(f"{folder}-{name}")
+        return spark.read.parquet(f"{folder}-{name}")
+
+    members = in_blocks(_meeting(keys), "clusters")
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        members = members.where("blocks = 1").unionByName(in_blocks(split_clusters(texts, large, size, similarity), "split"))
+    dealt = (members
              .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
              .select(F.col("node").alias("doc_id"), "component", "own",
                      F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))

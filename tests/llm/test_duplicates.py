@@ -47,6 +47,23 @@ def test_clusters_compared_in_blocks_give_the_same_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == components(texts, 5)
 
 
+def test_pages_with_one_template_are_split_by_what_is_their_own(spark, monkeypatch):
+    """Made-up pages share a third of their words; every tenth page has a near copy."""
+    template = prose(1, 60)
+    texts = {i: f"{template} {prose(100 + i, 120)}" for i in range(40)}
+    texts |= {50 + i: texts[i] + " tail" for i in range(0, 40, 10)}
+    copies = {i for i, first in components(texts, 5).items() if i != first} | set(range(0, 40, 10))
+    cluster = spark.createDataFrame([(i, 0, 6) for i in texts], "node long, component long, blocks long")
+    docs = documents(spark, texts).select("doc_id", "text")
+    split = near_dedup.split_clusters(docs, cluster, near_dedup.SHINGLE_WORDS, near_dedup.SIMILARITY).collect()
+    left = {r.node: r.component for r in split}
+    assert copies <= set(left) and len(left) < len(texts) / 2  # a few pages go on alike after the template
+    assert all(left[i] == left[50 + i] for i in range(0, 40, 10))
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    rows = near_dedup.near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in rows} == components(texts, 5)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_dedup.near_duplicates(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
