@@ -34,6 +34,8 @@ HALF_KEYS = 8
 HASHES_PER_HALF = 2
 BLOCK_SHINGLES = 1_500_000
 """Clusters with more shingles are compared block by block."""
+BROADCAST_IDS = 2_000_000
+"""Up to so many ids of candidates (16 MB) go to every executor, so that other texts need not be shuffled."""
 
 _FACTORS = mix(np.arange(1, 2 * HALF_KEYS * HASHES_PER_HALF + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -231,6 +233,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     large = members.where("blocks > 1")
     if not large.isEmpty():
         members = members.where("blocks = 1").unionByName(in_blocks(split_clusters(texts, large, size, similarity), "split"))
+    if members.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(members.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
     dealt = (members
              .withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
              .select(F.col("node").alias("doc_id"), "component", "own",
