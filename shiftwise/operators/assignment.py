@@ -66,7 +66,7 @@ def _shard(seats: pd.DataFrame, workers: pd.DataFrame) -> tuple[list[Seat], list
                    worker=None if pd.isna(r.worker_seq) else int(r.worker_seq))
               for r in seats.itertuples(index=False)]
     people = [Worker(seq=r.worker_seq, home=r.home_store if isinstance(r.home_store, str) else None,
-                     capacity=r.available_hours * SCALE, overtime=r.overtime_hours * SCALE,
+                     capacity=r.available_hours * SCALE, overtime=getattr(r, "overtime_hours", 0) * SCALE,
                      away=frozenset(r.unavailable if r.unavailable is not None else ()))
               for r in workers.sort_values("worker_seq").itertuples(index=False)]
     return places, people
@@ -116,10 +116,10 @@ def open_seats(status: DataFrame, slots: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("problem")))
 
 
-def staff_hours(capacity: DataFrame) -> DataFrame:
-    """What a search needs to know of each worker."""
+def staff_hours(capacity: DataFrame, *more: str) -> DataFrame:
+    """What a search needs to know of each worker; with ``overtime_hours`` as one more column, it may use them."""
     return unavailable_day_list(capacity).select(
-        "plan_id", "worker_seq", "home_store", "unavailable", "overtime_hours",
+        "plan_id", "worker_seq", "home_store", "unavailable", *more,
         F.coalesce("available_hours", F.lit(0)).cast("long").alias("available_hours"))
 
 
