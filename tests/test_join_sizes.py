@@ -21,6 +21,7 @@ def broadcast_keys(df) -> list[str]:
 
 SLOT_QUERIES = [
     q.expand_slots,
+    q.absence_risk,
 ]
 
 
