@@ -22,6 +22,7 @@ def broadcast_keys(df) -> list[str]:
 SLOT_QUERIES = [
     q.expand_slots,
     q.absence_risk,
+    q.unassigned_slots,
 ]
 
 
