@@ -23,6 +23,7 @@ SLOT_QUERIES = [
     q.expand_slots,
     q.absence_risk,
     q.unassigned_slots,
+    q.understaffed_spans,
 ]
 
 
