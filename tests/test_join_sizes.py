@@ -24,6 +24,7 @@ SLOT_QUERIES = [
     q.absence_risk,
     q.unassigned_slots,
     q.understaffed_spans,
+    q.workforce_candidates,
 ]
 
 
