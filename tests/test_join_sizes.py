@@ -42,6 +42,7 @@ def test_dated_codes_are_not_broadcast(spark, month, monkeypatch, query):
 
 
 MONTH_QUERIES = [
+    q.year_outlook,
 ]
 
 
