@@ -25,6 +25,7 @@ SLOT_QUERIES = [
     q.unassigned_slots,
     q.understaffed_spans,
     q.workforce_candidates,
+    q.daily_seat_matching,
 ]
 
 
