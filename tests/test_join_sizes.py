@@ -26,6 +26,7 @@ SLOT_QUERIES = [
     q.understaffed_spans,
     q.workforce_candidates,
     q.daily_seat_matching,
+    q.demand_capacity_by_country_month,
 ]
 
 
