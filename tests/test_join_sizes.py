@@ -27,6 +27,7 @@ SLOT_QUERIES = [
     q.workforce_candidates,
     q.daily_seat_matching,
     q.demand_capacity_by_country_month,
+    jobs.demand_stage_job,
 ]
 
 
