@@ -28,6 +28,7 @@ SLOT_QUERIES = [
     q.daily_seat_matching,
     q.demand_capacity_by_country_month,
     jobs.demand_stage_job,
+    q.input_validation_report,
 ]
 
 
