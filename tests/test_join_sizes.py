@@ -29,6 +29,7 @@ SLOT_QUERIES = [
     q.demand_capacity_by_country_month,
     jobs.demand_stage_job,
     q.input_validation_report,
+    q.open_hours_uncovered,
 ]
 
 
