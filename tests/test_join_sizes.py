@@ -30,6 +30,7 @@ SLOT_QUERIES = [
     jobs.demand_stage_job,
     q.input_validation_report,
     q.open_hours_uncovered,
+    q.plan_kpis,
 ]
 
 
