@@ -31,6 +31,7 @@ SLOT_QUERIES = [
     q.input_validation_report,
     q.open_hours_uncovered,
     q.plan_kpis,
+    csv_jobs.planning_csv_export,
 ]
 
 
