@@ -9,6 +9,7 @@ from shiftwise.functions import HOLIDAY_CODE, WEEKDAY_CODES
 from shiftwise.operators.calendars import dated_stores, day_code, plan_stores
 from shiftwise.operators.demand import explode_day_codes
 from shiftwise.operators.matching import with_free_floaters, with_free_managers
+from shiftwise.sources.tables import shuffled
 
 
 def _seats_left(seats: str):
@@ -33,7 +34,7 @@ def policy_choices(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar
     demand = codes.groupBy("plan_id", "store").agg(
         F.map_from_entries(F.collect_list(F.struct("day_code", F.struct("seats", "hours")))).alias("demand"))
     opens, closed = F.col("holidays_available"), F.col("is_maintenance")
-    dated = (dated_stores(plan_stores(plans, shift_patterns), holiday_calendar).join(demand, ["plan_id", "store"])
+    dated = (dated_stores(plan_stores(plans, shift_patterns), holiday_calendar).join(shuffled(demand), ["plan_id", "store"])
              .select("plan_id", "store", "day", "demand", day_code(opens, closed).alias("code"),
                      day_code(opens, F.lit(True)).alias("maintenance"), day_code(~opens, closed).alias("holiday"))
              .withColumn("before", F.col("demand")[F.col("code")]))
@@ -47,7 +48,7 @@ def policy_choices(plans: DataFrame, shift_patterns: DataFrame, holiday_calendar
                .where("before IS NOT NULL OR after IS NOT NULL")
                .withColumn("seats_after", F.coalesce("after.seats", F.lit(0))))
     residual_after = F.col("residual") - F.col("left_before") + _seats_left("seats_after")
-    return changed.join(days, ["plan_id", "day"]).select(
+    return changed.join(shuffled(days), ["plan_id", "day"]).select(
         "plan_id", "store", "day", "choice",
         F.coalesce("before.hours", F.lit(0.0)).alias("hours_before"), F.coalesce("after.hours", F.lit(0.0)).alias("hours_after"),
         F.greatest(F.lit(0), F.col("residual") - F.col("f")).cast("long").alias("short_before"),

@@ -50,6 +50,7 @@ def test_dated_codes_are_not_broadcast(spark, month, monkeypatch, query):
 
 MONTH_QUERIES = [
     q.year_outlook,
+    q.policy_choices,
 ]
 
 
