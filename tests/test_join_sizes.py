@@ -32,6 +32,7 @@ SLOT_QUERIES = [
     q.open_hours_uncovered,
     q.plan_kpis,
     csv_jobs.planning_csv_export,
+    jobs.report_job,
 ]
 
 
