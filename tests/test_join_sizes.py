@@ -33,6 +33,7 @@ SLOT_QUERIES = [
     q.plan_kpis,
     csv_jobs.planning_csv_export,
     jobs.report_job,
+    q.required_hours,
 ]
 
 
