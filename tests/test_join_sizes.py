@@ -34,6 +34,7 @@ SLOT_QUERIES = [
     csv_jobs.planning_csv_export,
     jobs.report_job,
     q.required_hours,
+    jobs.roster_audit_job,
 ]
 
 
