@@ -35,6 +35,7 @@ SLOT_QUERIES = [
     jobs.report_job,
     q.required_hours,
     jobs.roster_audit_job,
+    q.roster_coverage_by_day,
 ]
 
 
