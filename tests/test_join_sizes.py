@@ -36,6 +36,7 @@ SLOT_QUERIES = [
     q.required_hours,
     jobs.roster_audit_job,
     q.roster_coverage_by_day,
+    q.roster_violations,
 ]
 
 
