@@ -37,6 +37,7 @@ SLOT_QUERIES = [
     jobs.roster_audit_job,
     q.roster_coverage_by_day,
     q.roster_violations,
+    q.feasibility_precheck,
 ]
 
 
