@@ -38,6 +38,7 @@ SLOT_QUERIES = [
     q.roster_coverage_by_day,
     q.roster_violations,
     q.feasibility_precheck,
+    q.assign_shifts,
 ]
 
 
