@@ -39,6 +39,7 @@ SLOT_QUERIES = [
     q.roster_violations,
     q.feasibility_precheck,
     q.assign_shifts,
+    q.assignment_details,
 ]
 
 
