@@ -40,6 +40,7 @@ SLOT_QUERIES = [
     q.feasibility_precheck,
     q.assign_shifts,
     q.assignment_details,
+    jobs.assignment_job,
 ]
 
 
