@@ -19,6 +19,10 @@ def broadcast_keys(df) -> list[str]:
     return re.findall(r"BroadcastHashJoin \[(.*?)\]", df._jdf.queryExecution().executedPlan().toString())
 
 
+def shuffle_keys(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
 SLOT_QUERIES = [
     q.expand_slots,
     q.absence_risk,
@@ -66,3 +70,7 @@ MONTH_QUERIES = [
 @pytest.mark.parametrize("query", MONTH_QUERIES, ids=lambda query: query.__name__)
 def test_months_of_stores_are_not_broadcast(spark, month, query):
     assert not [keys for keys in broadcast_keys(query(spark, month)) if "day_code" in keys or "store" in keys or "day#" in keys]
+
+
+def test_roster_rows_are_shuffled_before_they_are_split_into_hours(spark, month):
+    assert not [keys for keys in shuffle_keys(q.staffing_by_hour(spark, month)) if "hour#" in keys]
