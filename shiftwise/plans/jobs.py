@@ -293,7 +293,10 @@ def csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's published shifts as one JSON array of records."""
-    return roster_json(published_roster(Inputs.read(spark, data_dir).roster_assignments), "worker")
+    rows = Inputs.read(spark, data_dir).roster_assignments
+    # Copies of a row have the same plan and worker, so one shuffle serves to drop them and to group the rest.
+    published = rows.repartition("plan_id", "worker").dropDuplicates(["plan_id", "worker", "assignment_id"])
+    return roster_json(published, "worker")
 
 
 # --- assignment -----------------------------------------------------------------------

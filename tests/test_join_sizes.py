@@ -74,3 +74,7 @@ def test_months_of_stores_are_not_broadcast(spark, month, query):
 
 def test_roster_rows_are_shuffled_before_they_are_split_into_hours(spark, month):
     assert not [keys for keys in shuffle_keys(q.staffing_by_hour(spark, month)) if "hour#" in keys]
+
+
+def test_json_export_shuffles_roster_rows_once(spark, month):
+    assert len(shuffle_keys(jobs.json_export(spark, month))) == 1
