@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftwise.operators import reporting
-from shiftwise.plans.jobs import ROSTER_TABLE_COLUMNS, stored_months, with_month
+from shiftwise.plans.jobs import stored_months, unseen_rows, with_month
 from shiftwise.plans.stores import commit, committed, table_exists
 from shiftwise.sources.tables import SCHEMAS
 
@@ -55,10 +55,9 @@ def refresh_reports(spark: SparkSession, new_rows: DataFrame, capacity: DataFram
     Returns the number of plans refreshed (0 when every row was seen before).
     """
     seen = stored_rows(spark, state_dir)
-    incoming = with_month(new_rows.select(*ROSTER_TABLE_COLUMNS).dropDuplicates(["assignment_id"]), plans)
     if seen is not None:
         seen = seen.where(stored_months(new_rows, plans))
-        incoming = incoming.join(seen.select("assignment_id"), "assignment_id", "left_anti")
+    incoming = with_month(unseen_rows(new_rows, seen), plans)
     run = _run_id()
     (incoming.withColumn("run", F.lit(run)).write.partitionBy("run", "month").mode("append")
      .parquet(f"{state_dir}/rows"))

@@ -9,6 +9,7 @@ import pytest
 from shiftwise import entrypoints as q
 from shiftwise.operators import demand
 from shiftwise.plans import csv_jobs, jobs
+from shiftwise.sources.tables import read_table
 
 
 class Slots(Exception):
@@ -78,3 +79,10 @@ def test_roster_rows_are_shuffled_before_they_are_split_into_hours(spark, month)
 
 def test_json_export_shuffles_roster_rows_once(spark, month):
     assert len(shuffle_keys(jobs.json_export(spark, month))) == 1
+
+
+def test_only_unseen_rows_are_left_to_store(spark, month):
+    rows = read_table(spark, month, "roster_assignments")
+    assert sorted(r.assignment_id for r in jobs.unseen_rows(rows, None).collect()) == [1, 2, 3]
+    assert [r.assignment_id for r in jobs.unseen_rows(rows, rows.where("assignment_id != 2")).collect()] == [2]
+    assert jobs.unseen_rows(rows, rows).isEmpty()
