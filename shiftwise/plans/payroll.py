@@ -58,13 +58,18 @@ def run_payroll_close(spark: SparkSession, inputs: Inputs, out_dir: str, ended_b
     plans, roster = inputs.plans(), published_roster(inputs.roster_assignments)
     close_months(spark, roster, plans, out_dir, ended_by)
     closed = closed_lines(spark, out_dir)
-    roster = roster.join(committed(spark, f"{out_dir}/closed_plans").select("plan_id"), "plan_id", "left_semi")
+    closed_plans = committed(spark, f"{out_dir}/closed_plans").select("plan_id").distinct()
     corrections = f"{out_dir}/corrections/{new_unit_id()}"
-    roster.join(closed, "assignment_id", "left_anti").write.parquet(corrections)
-    holidays = month_holidays(plans, inputs.holiday_calendar).select("plan_id", "day", F.lit(True).alias("is_holiday"))
+    # Closed lines are taken out first, so only the corrections are shuffled again to meet their plans.
+    (roster.join(closed.select("assignment_id"), "assignment_id", "left_anti").join(closed_plans, "plan_id", "left_semi")
+     .write.parquet(corrections))
+    holidays = (month_holidays(plans, inputs.holiday_calendar).groupBy("plan_id")
+                .agg(F.collect_set("day").alias("holidays")))
     key = ["plan_id", "worker"]
-    worked = (roster.join(holidays, ["plan_id", "day"], "left").groupBy(*key)
-              .agg(F.sum(F.when(F.col("is_holiday"), F.col("shift_hours")).otherwise(0.0)).alias("holiday_hours")))
+    # Holidays come as one row per plan, so one shuffle by plan serves the join and the sums.
+    worked = (roster.join(closed_plans.join(holidays, "plan_id", "left"), "plan_id").groupBy(*key)
+              .agg(F.sum(F.when(F.array_contains("holidays", F.col("day")), F.col("shift_hours")).otherwise(0.0))
+                   .alias("holiday_hours")))
     sums = [rows.groupBy(*key).agg(F.sum("shift_hours").alias(name))
             for rows, name in ((closed, "closed_hours"), (spark.read.parquet(corrections), "correction_hours"))]
     limits = matched_workers(worker_capacity(inputs.staff_roster, plans)).select(*key, "available_hours", "overtime_hours")

@@ -8,7 +8,7 @@ import pytest
 
 from shiftwise import entrypoints as q
 from shiftwise.operators import demand
-from shiftwise.plans import csv_jobs, jobs
+from shiftwise.plans import csv_jobs, jobs, payroll
 from shiftwise.sources.tables import read_table
 
 
@@ -81,6 +81,16 @@ def test_json_export_shuffles_roster_rows_once(spark, month):
     assert len(shuffle_keys(jobs.json_export(spark, month))) == 1
 
 
+def test_payroll_needs_no_shuffle_by_day(spark, month):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        assert not [keys for keys in shuffle_keys(payroll.payroll_close_job(spark, month)) if "day#" in keys]
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_only_unseen_rows_are_left_to_store(spark, month):
     rows = read_table(spark, month, "roster_assignments")
     assert sorted(r.assignment_id for r in jobs.unseen_rows(rows, None).collect()) == [1, 2, 3]
