@@ -9,6 +9,7 @@ import pytest
 from shiftwise import entrypoints as q
 from shiftwise.operators import demand
 from shiftwise.plans import csv_jobs, jobs, payroll
+from shiftwise.sources import Inputs
 from shiftwise.sources.tables import read_table
 
 
@@ -73,6 +74,13 @@ def test_months_of_stores_are_not_broadcast(spark, month, query):
     assert not [keys for keys in broadcast_keys(query(spark, month)) if "day_code" in keys or "store" in keys or "day#" in keys]
 
 
+def test_calendar_documents_are_compressed(spark, month, tmp_path):
+    jobs.run_calendar_export(spark, Inputs.read(spark, month), str(tmp_path))
+    for name in ("worker_calendars", "store_calendars", "month_grids", "legends"):
+        files = list((tmp_path / name).glob("part-*"))
+        assert files and all(f.name.endswith(".json.gz") for f in files)
+
+
 def test_roster_rows_are_shuffled_before_they_are_split_into_hours(spark, month):
     assert not [keys for keys in shuffle_keys(q.staffing_by_hour(spark, month)) if "hour#" in keys]
 
