@@ -74,6 +74,10 @@ def test_months_of_stores_are_not_broadcast(spark, month, query):
     assert not [keys for keys in broadcast_keys(query(spark, month)) if "day_code" in keys or "store" in keys or "day#" in keys]
 
 
+def test_worker_calendar_shuffles_no_single_days(spark, month):
+    assert not [keys for keys in shuffle_keys(q.worker_calendar(spark, month)) if "day#" in keys or "assignment_id" in keys]
+
+
 def test_calendar_documents_are_compressed(spark, month, tmp_path):
     jobs.run_calendar_export(spark, Inputs.read(spark, month), str(tmp_path))
     for name in ("worker_calendars", "store_calendars", "month_grids", "legends"):
