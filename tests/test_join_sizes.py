@@ -74,6 +74,18 @@ def test_months_of_stores_are_not_broadcast(spark, month, query):
     assert not [keys for keys in broadcast_keys(query(spark, month)) if "day_code" in keys or "store" in keys or "day#" in keys]
 
 
+STAFF_QUERIES = [
+    q.roster_violations,
+    q.worker_report,
+    q.worker_calendar,
+]
+
+
+@pytest.mark.parametrize("query", STAFF_QUERIES, ids=lambda query: query.__name__)
+def test_staff_are_not_broadcast(spark, month, query):
+    assert not [keys for keys in broadcast_keys(query(spark, month)) if "worker" in keys]
+
+
 def test_worker_calendar_shuffles_no_single_days(spark, month):
     assert not [keys for keys in shuffle_keys(q.worker_calendar(spark, month)) if "day#" in keys or "assignment_id" in keys]
 
