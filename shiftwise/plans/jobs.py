@@ -183,7 +183,7 @@ def read_roster_table(spark: SparkSession, table_path: str) -> DataFrame:
 def run_roster_audit(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     """Store rule breaches, idle staff and open slots; count breaches per plan and rule."""
     plans = inputs.plans()
-    roster = published_roster(inputs.roster_assignments)
+    roster = published_by(inputs.roster_assignments, "plan_id", "worker")
     slots = demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar)
     cap = capacity.worker_capacity(inputs.staff_roster, plans)
     audit.roster_violations(roster, slots, cap).write.mode("overwrite").parquet(f"{out_dir}/roster_violations")
@@ -203,7 +203,7 @@ def roster_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     """Store worker and store reports (CSV, lists as text), idle staff and open slots."""
     plans = inputs.plans()
-    roster = published_roster(inputs.roster_assignments)
+    roster = published_by(inputs.roster_assignments, "plan_id", "worker")
     slots = demand.expand_slots(plans, inputs.shift_patterns, inputs.holiday_calendar)
     cap = capacity.worker_capacity(inputs.staff_roster, plans)
     write_table(reporting.worker_report(roster, cap, plans), f"{out_dir}/worker_report")
