@@ -60,7 +60,7 @@ def test_dated_codes_are_not_broadcast(spark, month, monkeypatch, query):
     monkeypatch.setattr(demand, "expand_slots", stop)
     with pytest.raises(Slots) as slots:
         query(spark, month)
-    assert not [keys for keys in broadcast_keys(slots.value.args[0]) if "day_code" in keys or "store" in keys]
+    assert not [keys for keys in broadcast_keys(slots.value.args[0]) if "country" not in keys]
 
 
 MONTH_QUERIES = [
