@@ -76,6 +76,7 @@ def test_months_of_stores_are_not_broadcast(spark, month, query):
 
 STAFF_QUERIES = [
     q.roster_violations,
+    q.plan_kpis,
     q.worker_report,
     q.store_report,
     q.worker_calendar,
