@@ -92,6 +92,10 @@ def test_worker_calendar_shuffles_no_single_days(spark, month):
     assert not [keys for keys in shuffle_keys(q.worker_calendar(spark, month)) if "day#" in keys or "assignment_id" in keys]
 
 
+def test_stand_ins_need_no_shuffle_by_id(spark, month):
+    assert not [keys for keys in shuffle_keys(q.stand_in_list(spark, month)) if "assignment_id" in keys]
+
+
 def test_calendar_documents_are_compressed(spark, month, tmp_path):
     jobs.run_calendar_export(spark, Inputs.read(spark, month), str(tmp_path))
     for name in ("worker_calendars", "store_calendars", "month_grids", "legends"):
