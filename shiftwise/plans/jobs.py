@@ -149,7 +149,8 @@ def unseen_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """One copy of each roster row whose ``assignment_id`` isn't stored yet.
 
     Ids are compared first, so rows that were sent again are neither sorted nor shuffled
-    when few or none are new.
+    when few or none are new. Each worker's rows are stored together, so that reports have
+    little to shuffle.
     """
     rows = rows.select(*ROSTER_TABLE_COLUMNS)
     if stored is not None:
@@ -158,7 +159,7 @@ def unseen_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
          .write.parquet(folder))
         unseen = spark.read.parquet(folder).withColumnRenamed("assignment_id", "unseen")
         rows = rows.join(unseen, F.col("assignment_id").eqNullSafe(F.col("unseen")), "left_semi")
-    return rows.dropDuplicates(["assignment_id"])
+    return published_by(rows, "plan_id", "worker")
 
 
 def merge_roster_rows(spark: SparkSession, rows: DataFrame, plans: DataFrame, table_path: str) -> None:
@@ -258,7 +259,7 @@ def run_calendar_export(spark: SparkSession, inputs: Inputs, out_dir: str) -> Da
     scal = views.store_calendar(published_by(sent, "plan_id", "store", "day"), plans, inputs.holiday_calendar)
     store_days = (scal.groupBy("plan_id", "store")
                   .agg(ordered_records(["day", "marker", "staff"], "day").alias("days")))
-    hours = (views.store_opening_hours(inputs.shift_patterns, roster).groupBy("plan_id", "store")
+    hours = (views.store_opening_hours(inputs.shift_patterns, sent).groupBy("plan_id", "store")
              .agg(F.array_sort(F.collect_list(F.struct("day_name", "day_code", "hours"))).alias("opening_hours")))
     staff = (reporting.store_worker_hours(by_store).groupBy("plan_id", "store")
              .agg(F.array_sort(F.collect_list(F.struct("worker", "hours", "n_shifts"))).alias("staff_hours")))

@@ -103,6 +103,12 @@ def test_calendar_documents_are_compressed(spark, month, tmp_path):
         assert files and all(f.name.endswith(".json.gz") for f in files)
 
 
+def test_new_roster_rows_are_stored_by_worker(spark, month):
+    rows = read_table(spark, month, "roster_assignments")
+    (keys,) = shuffle_keys(jobs.unseen_rows(rows, None))
+    assert "worker" in keys and "assignment_id" not in keys
+
+
 def test_roster_rows_are_shuffled_before_they_are_split_into_hours(spark, month):
     assert not [keys for keys in shuffle_keys(q.staffing_by_hour(spark, month)) if "hour#" in keys]
 
