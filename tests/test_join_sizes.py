@@ -10,6 +10,7 @@ from shiftwise import entrypoints as q
 from shiftwise.operators import demand
 from shiftwise.plans import csv_jobs, jobs, payroll
 from shiftwise.sources import Inputs
+from shiftwise.sources.csv_files import read_workers
 from shiftwise.sources.tables import read_table
 
 
@@ -103,6 +104,14 @@ def test_calendar_documents_are_compressed(spark, month, tmp_path):
         assert files and all(f.name.endswith(".json.gz") for f in files)
 
 
+def test_uploads_are_read_once_for_their_rows(spark, tmp_path):
+    (tmp_path / "plan_id=1").mkdir()
+    (tmp_path / "plan_id=1" / "upload.csv").write_text("nombre,punto\nA,S\n", "utf-8")
+    found = read_workers(spark, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    assert [(r.plan_id, r.worker_seq, r.worker, r.home_store) for r in found.collect()] == [(1, 0, "A", "S")]
+
+
 def test_new_roster_rows_are_stored_by_worker(spark, month):
     rows = read_table(spark, month, "roster_assignments")
     (keys,) = shuffle_keys(jobs.unseen_rows(rows, None))
