@@ -29,7 +29,7 @@ from shiftwise.sources import Inputs, published_roster
 from shiftwise.sources.csv_files import read_table, write_table
 from shiftwise.sources.json_files import json_export as roster_json, ordered_records
 from shiftwise.sources.settings import store_policies
-from shiftwise.sources.tables import ROSTER_ASSIGNMENTS, distinct_plans, published_by
+from shiftwise.sources.tables import ROSTER_ASSIGNMENTS, distinct_plans, published_by, shuffled
 
 BATCHES, LEAST_BATCH = 8, 250
 """A run has so many batches, and fewer when they would hold fewer plans than this. A stop loses one batch."""
@@ -59,7 +59,7 @@ def run_demand_stage(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataF
         F.count("*").alias("n_slots"), F.sum("headcount").cast("long").alias("n_seats"),
         F.sum(F.col("shift_hours") * F.col("headcount")).alias("required_hours"))
     templates = inputs.shift_patterns.groupBy("plan_id", "store").agg(F.count("*").alias("n_templates"))
-    return (templates.join(per_store, ["plan_id", "store"], "left")
+    return (templates.join(shuffled(per_store), ["plan_id", "store"], "left")
             .select("plan_id", "store", "n_templates",
                     F.coalesce("n_slots", F.lit(0)).cast("long").alias("n_slots"),
                     F.coalesce("n_seats", F.lit(0)).cast("long").alias("n_seats"),

@@ -89,6 +89,16 @@ def test_staff_are_not_broadcast(spark, month, query):
     assert not [keys for keys in broadcast_keys(query(spark, month)) if "worker" in keys]
 
 
+TOTAL_QUERIES = [
+    jobs.demand_stage_job,
+]
+
+
+@pytest.mark.parametrize("query", TOTAL_QUERIES, ids=lambda query: query.__name__)
+def test_stored_totals_are_not_broadcast(spark, month, query):
+    assert not broadcast_keys(query(spark, month))
+
+
 def test_worker_calendar_shuffles_no_single_days(spark, month):
     assert not [keys for keys in shuffle_keys(q.worker_calendar(spark, month)) if "day#" in keys or "assignment_id" in keys]
 
