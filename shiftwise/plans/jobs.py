@@ -216,7 +216,7 @@ def run_reports(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
 
     def count(path, name, fmt="parquet"):
         df = (spark.read.options(header="true").csv(path) if fmt == "csv" else spark.read.parquet(path))
-        return df.groupBy(F.col("plan_id").cast("long").alias("plan_id")).agg(F.count("*").alias(name))
+        return shuffled(df.groupBy(F.col("plan_id").cast("long").alias("plan_id")).agg(F.count("*").alias(name)))
 
     worked = roster.groupBy("plan_id").agg(F.sum("shift_hours").alias("worked_hours"))
     out = (worked.join(count(f"{out_dir}/worker_report", "n_workers_reported", "csv"), "plan_id", "left")

@@ -91,6 +91,7 @@ def test_staff_are_not_broadcast(spark, month, query):
 
 TOTAL_QUERIES = [
     jobs.demand_stage_job,
+    jobs.report_job,
 ]
 
 
