@@ -386,7 +386,7 @@ def run_assignment(spark: SparkSession, plans: DataFrame, slots: DataFrame, cap:
         commit(spark, commits_path, unit, stored.select("plan_id").distinct())
     status = read_or_empty(spark, status_path, STATUS_SCHEMA)
     good = committed(spark, commits_path)
-    return (status.join(good, ["unit", "plan_id"], "left_semi")
+    return (status.join(shuffled(good), ["unit", "plan_id"], "left_semi")
             .select("plan_id", "status", "n_seat_rows"))
 
 
