@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shiftwise import entrypoints as q
-from shiftwise.operators import demand
+from shiftwise.operators import assignment, demand
 from shiftwise.plans import csv_jobs, jobs, payroll
 from shiftwise.sources import Inputs
 from shiftwise.sources.csv_files import read_workers
@@ -101,6 +101,13 @@ def test_stored_totals_are_not_broadcast(spark, month, query):
     assert not broadcast_keys(query(spark, month))
 
 
+def test_what_is_known_of_each_plan_is_not_broadcast(spark, month):
+    p = q.Planning(spark, month)
+    status = assignment.plan_status(p.plans, p.slots, p.capacity, p.inputs.shift_patterns, p.inputs.staff_roster)
+    plan_id = status._jdf.queryExecution().analyzed().output().head().toString()
+    assert plan_id not in broadcast_keys(status)
+
+
 def test_worker_calendar_shuffles_no_single_days(spark, month):
     assert not [keys for keys in shuffle_keys(q.worker_calendar(spark, month)) if "day#" in keys or "assignment_id" in keys]
 
